@@ -45,10 +45,10 @@ def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     counts = indexed.groupBy("_pid", *group).agg(F.min("_mid").alias("_first"),
                                                  F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *group, "_first",
-                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    join_cond = [indexed["_pid"] == offsets["_pid"]] + [indexed[g].eqNullSafe(offsets[g]) for g in group]
-    joined = indexed.join(offsets, join_cond, "inner")
-    rank = (offsets["_offset"] + indexed["_mid"] - offsets["_first"] + 1).cast("int")
-    keep = [indexed[c] for c in df.columns]
-    return joined.select(*keep, rank.alias(rank_col))
+    renamed = {g: f"_g{i}" for i, g in enumerate(group)}
+    offsets = counts.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(a) for g, a in renamed.items()],
+                            "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(a)) for g, a in renamed.items()]
+    joined = indexed.join(offsets, cond, "inner")
+    rank = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    return joined.select(*df.columns, rank.alias(rank_col))

@@ -44,7 +44,9 @@ def leaderboard(snapshots: DataFrame, as_of=None) -> DataFrame:
     With ``as_of`` only rows at or before it count (the board as it stood then).
     """
     if as_of is not None:
-        snapshots = snapshots.filter(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+        from trendlens.plans.movers import _ts_lit
+        from trendlens.functions.timeutil import to_utc_datetime
+        snapshots = snapshots.filter(F.col("ts") <= _ts_lit(to_utc_datetime(as_of)))
     newest = latest_rows(snapshots, KEY, ["name", "player_count"])
     ranked = rank_within(newest, ["category"], [F.col("player_count").desc(), F.col("place_id")])
     return ranked.select("category", "rank", "place_id", "name",
@@ -317,3 +319,67 @@ def category_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_time_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_time_peaks(read_snapshots(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- rankings built on cards
+
+def visit_ratio_leaders(snapshots: DataFrame, top_n: int = 10) -> DataFrame:
+    """Per category the ``top_n`` games by current players per 100,000 lifetime visits."""
+    from trendlens.operators.ranking import top_k
+    newest = latest_rows(snapshots, KEY, ["player_count", "visits"])
+    rated = (newest.select(*KEY, F.col("player_count").alias("players"), "visits",
+                           visit_ratio(F.col("player_count"), F.col("visits")).alias("player_visit_ratio"))
+             .filter(F.col("player_visit_ratio").isNotNull()))
+    return top_k(rated, ["category"], [F.col("player_visit_ratio").desc(), F.col("place_id")], top_n).select(
+        "category", "rank", "place_id", "players", "visits", "player_visit_ratio")
+
+
+def fastest_growers_7d(snapshots: DataFrame, top_n: int = 10) -> DataFrame:
+    """Per category the ``top_n`` games by mean step growth over their last seven samples."""
+    from trendlens.operators.ranking import top_k
+    m = growth_metrics(snapshots).filter(F.col("avg_growth_7d").isNotNull())
+    return top_k(m, ["category"], [F.col("avg_growth_7d").desc(), F.col("place_id")], top_n).select(
+        "category", "rank", "place_id", "avg_growth_7d", "players")
+
+
+def collapsing_games(snapshots: DataFrame, min_peak: int = 1000, drawdown: float = -50.0) -> DataFrame:
+    """Games at least half below their peak of the newest 60 samples (peak at least ``min_peak``)."""
+    m = trend_metrics(series_histories(snapshots))
+    return (m.filter((F.col("peak_players") >= min_peak) & (F.col("pct_from_peak") <= drawdown))
+            .select(*KEY, F.col("newest.name").alias("name"), "players", "peak_players", "peak_ts",
+                    "pct_from_peak"))
+
+
+def visit_ratio_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visit_ratio_leaders(read_snapshots(spark, tables_dir))
+
+
+def fastest_growers_7d_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fastest_growers_7d(read_snapshots(spark, tables_dir))
+
+
+def collapsing_games_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collapsing_games(read_snapshots(spark, tables_dir))
+
+
+def leaderboard_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The board as it stood at the midpoint of the stored period (a replay of the past)."""
+    snaps = read_snapshots(spark, tables_dir)
+    from trendlens.plans.movers import from_micros
+    bounds = snaps.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
+    if bounds["lo"] is None:
+        return leaderboard(snaps)
+    return leaderboard(snaps, from_micros((bounds["lo"] + bounds["hi"]) // 2))
+
+
+def dashboard_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the export to a fresh folder and read its category summary back."""
+    from trendlens.session import work_dir
+    snaps = read_snapshots(spark, tables_dir)
+    rules = read_rules(spark, tables_dir)
+    cards = game_cards(snaps).checkpoint()
+    path = work_dir(spark, "dashboard")
+    target = write_dashboard(cards, rules, path)
+    return (spark.read.schema("category string, label string, total_games bigint, place_ids array<bigint>, "
+                              "updated_at string").json(f"{target}/categories")
+            .select("category", "label", "total_games", "place_ids"))

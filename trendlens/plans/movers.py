@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.numeric import mover_growth
-from trendlens.functions.text import (BAND_ROCKET, DAILY_SPAN, DEFAULT_UNIT, NO_MOVERS_NOTICE,
+from trendlens.functions.text import (DAILY_SPAN, DEFAULT_UNIT, NO_MOVERS_NOTICE,
                                       REPORT_ICON, WEEKLY_SPAN, mover_entry, report_title,
                                       safe_name, trend_band)
-from trendlens.functions.timeutil import MICROS_PER_HOUR, to_utc_datetime, utc_midnight
+from trendlens.functions.timeutil import to_utc_datetime
 from trendlens.operators.ranking import top_k
 from trendlens.operators.series import SERIES_KEY
 from trendlens.sources.tables import read_rules, read_snapshots
@@ -34,10 +34,13 @@ ALERT_GROWTH = 50.0
 
 def latest_ts(snapshots: DataFrame) -> dt.datetime | None:
     """The newest stored sample time (a one-row aggregate), used as the default report time."""
-    value = snapshots.agg(F.max("ts")).first()[0]
-    if value is None:
-        return None
-    return to_utc_datetime(value) if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    micros = snapshots.agg(F.max(F.unix_micros("ts"))).first()[0]
+    return None if micros is None else from_micros(micros)
+
+
+def from_micros(micros: int) -> dt.datetime:
+    """Aware UTC datetime of an epoch microsecond count."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(micros))
 
 
 def period_bounds(as_of, hours: int, cutoff: str = "day") -> tuple[dt.datetime, dt.datetime]:
