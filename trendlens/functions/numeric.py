@@ -18,13 +18,7 @@ from pyspark.sql import functions as F
 _SPLIT = 134217729.0  # 2**27 + 1, Veltkamp's splitting constant for doubles
 
 
-def round2(x: Column) -> Column:
-    """Round a double to 2 decimals by its exact value, exact ties to even; -0 becomes 0.
-
-    ``x`` is referenced several times, so pass a column reference (or a cheap
-    expression); bind costly inputs with ``withColumn`` first.
-    """
-    x = x.cast("double")
+def _round2_of(x: Column) -> Column:
     p = x * 100.0
     c = x * _SPLIT
     hi = c - (c - x)
@@ -37,6 +31,16 @@ def round2(x: Column) -> Column:
     return settled / 100.0 + 0.0
 
 
+def round2(x: Column) -> Column:
+    """Round a double to 2 decimals by its exact value, exact ties to even; -0 becomes 0.
+
+    The rounding uses its input several times, so the input is bound once as
+    the element of a one-item array; nested roundings then stay linear in size
+    when Catalyst inlines projections or pushes filters through them.
+    """
+    return F.get(F.transform(F.array(x.cast("double")), _round2_of), 0)
+
+
 def pct_raw(new: Column, old: Column) -> Column:
     """Unrounded percentage change ``(new - old) * 100 / old``; null unless old > 0."""
     return F.when(old > 0, ((new - old) * 100).cast("double") / old.cast("double"))

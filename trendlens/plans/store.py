@@ -56,7 +56,11 @@ def compact_snapshot_store(snapshots: DataFrame, path: str) -> str:
     version = uuid.uuid4().hex
     target = f"{path.rstrip('/')}/v-{version}"
     rows = compact_rows(snapshots).withColumn("day", utc_day(F.col("ts")))
-    (rows.repartition("category", "day", "run_id")
+    # Range partitioning keeps each task on a contiguous (category, day) range:
+    # a large day is split over several tasks and small days share one, so the
+    # store gets few files per partition without sending a hot day to one task.
+    (rows.repartitionByRange("category", "day", "place_id", "run_id")
+     .sortWithinPartitions("category", "day", "place_id", "ts")
      .write.mode("errorifexists").partitionBy("category", "day").parquet(target))
     spark.createDataFrame([(json.dumps({"store": target}),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{path.rstrip('/')}/_current")
