@@ -331,3 +331,27 @@ def approx_distinct_games_daily_job(spark, tables_dir):
 
 def growth_quantiles_approx_job(spark, tables_dir):
     return growth_quantiles_approx(_snaps(spark, tables_dir))
+
+
+def viral_share(snapshots: DataFrame) -> DataFrame:
+    """Per category and stored run: how much of the run's total count its biggest game holds.
+
+    A share near 1 means the category is effectively one game, so category-level
+    figures mostly describe that game.  Ties for the biggest game go to the
+    lowest place_id.
+    """
+    rows = _dedupe(snapshots, ["ts", "player_count"])
+    per = rows.groupBy("category", "run_id").agg(
+        F.min("ts").alias("ts"),
+        F.count(F.lit(1)).alias("games"),
+        F.sum("player_count").alias("total_players"),
+        F.max(F.struct("player_count", (-F.col("place_id")).alias("neg"))).alias("_top"))
+    return per.select(
+        "category", "run_id", "ts", "games", "total_players",
+        (-F.col("_top.neg")).alias("top_place_id"), F.col("_top.player_count").alias("top_players"),
+        F.when(F.col("total_players") > 0,
+               F.col("_top.player_count").cast("double") / F.col("total_players").cast("double")).alias("top_share"))
+
+
+def viral_share_job(spark, tables_dir):
+    return viral_share(_snaps(spark, tables_dir))
