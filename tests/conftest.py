@@ -42,3 +42,8 @@ def odd_dir(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_props(spark):
+    return spark

@@ -58,14 +58,18 @@ def listing_entries(parsed_docs: DataFrame) -> DataFrame:
     Columns: run_id, started_at, src_pos (0-based position in the text), raw_key,
     place_id, name, players, reason (null for a usable entry).
     """
+    # Each entry's slots are parsed inside the generator's input, so the parse
+    # runs once per entry; filters on the outcome cannot be pushed below it.
+    def entry(e, i):
+        return F.struct(i.alias("src_pos"), e["key"].alias("raw_key"), e["value"].alias("raw"),
+                        F.from_json(e["value"], "array<string>").alias("slots"))
+
     exploded = parsed_docs.select("run_id", "started_at",
-                                  F.posexplode("games").alias("src_pos", "raw_key", "raw"))
+                                  F.inline(F.transform(F.map_entries("games"), entry)))
     digits = F.regexp_extract("raw_key", r"^\s*([0-9]+)\s*$", 1)
-    slots = F.from_json("raw", "array<string>")
     staged = exploded.select(
-        "run_id", "started_at", "src_pos", "raw_key", "raw",
+        "run_id", "started_at", "src_pos", "raw_key", "raw", "slots",
         F.when(digits != "", digits.try_cast("long")).alias("place_id"),
-        slots.alias("slots"),
     )
     players_text = F.get(F.col("slots"), 1)
     players = F.when(players_text.rlike(r"^-?[0-9]+$"), players_text.try_cast("long"))
