@@ -22,3 +22,8 @@ def matches_any(name: Column, keywords: Column) -> Column:
 def effective_min_players(min_players: Column, default: int = DEFAULT_MIN_PLAYERS) -> Column:
     """The rule's inclusive threshold on the listing count; null means the default."""
     return F.coalesce(min_players, F.lit(default).cast("long"))
+
+
+def meets_threshold(players: Column, min_players: Column) -> Column:
+    """The listing count reaches the rule's threshold (inclusive; null threshold means the default)."""
+    return players >= effective_min_players(min_players)

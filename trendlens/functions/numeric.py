@@ -59,3 +59,8 @@ def mover_growth(current: Column, old: Column) -> Column:
 def visit_ratio(players: Column, visits: Column) -> Column:
     """Current players per 100,000 lifetime visits (dividing first); null unless visits > 0."""
     return F.when(visits > 0, round2(players.cast("double") / visits.cast("double") * 100000.0))
+
+
+def clean_visits(visits: Column) -> Column:
+    """Lifetime visits as shown on a card: zero visits are shown as null (zero favorites stay)."""
+    return F.when(visits != 0, visits)

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.functions.numeric import pct, pct_raw, round2, visit_ratio
+from trendlens.functions.numeric import clean_visits, pct, pct_raw, round2, visit_ratio
 from trendlens.functions.text import GAME_URL_PREFIX, game_url, iso_utc
 from trendlens.operators.ranking import rank_within
 from trendlens.operators.series import SERIES_KEY, latest_rows, series_tail
@@ -164,7 +164,7 @@ def game_cards(snapshots: DataFrame, n: int = HISTORY_SAMPLES,
         F.col("newest.universe_id").alias("universe_id"),
         F.col("newest.name").alias("name"),
         "players",
-        F.when(visits != 0, visits).alias("visits"),
+        clean_visits(visits).alias("visits"),
         F.col("newest.favorites").alias("favorites"),
         "growth_24h", "growth_7d", "acceleration", "avg_growth_7d",
         "peak_players", "peak_ts", "pct_from_peak", "days_tracked",

@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.match import matches_any
+from trendlens.functions.match import matches_any, meets_threshold
 from trendlens.functions.numeric import mover_growth
 from trendlens.operators.ranking import top_k
 from trendlens.session import work_dir
@@ -47,7 +47,7 @@ def classify_listing(entries: DataFrame, rules: DataFrame) -> DataFrame:
     table = rules_table(rules)
     cols = ["run_id", "started_at", "category", "src_pos", "place_id", "name", "players"]
     if rules_fit_broadcast(rules):
-        cond = (entries["players"] >= table["min_players"]) & matches_any(entries["name"], table["keywords"])
+        cond = meets_threshold(entries["players"], table["min_players"]) & matches_any(entries["name"], table["keywords"])
         return entries.join(F.broadcast(table), cond, "inner").select(*cols)
     return _classify_by_gram(entries, table).select(*cols)
 
@@ -79,6 +79,12 @@ def top_candidates(classified: DataFrame, k: int = MAX_CANDIDATES) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment
 
+def needed_details(details: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Detail records of the universes some candidate of the same run resolved to."""
+    wanted = mapped.filter(F.col("universe_id").isNotNull()).select("run_id", "universe_id")
+    return details.join(wanted, ["run_id", "universe_id"], "left_semi")
+
+
 def attach_sources(candidates: DataFrame, universes: DataFrame, details: DataFrame) -> DataFrame:
     """Candidates with their universe, detail record and count source.
 
@@ -86,7 +92,8 @@ def attach_sources(candidates: DataFrame, universes: DataFrame, details: DataFra
     favorites, source ('enriched', 'fallback', 'skipped') and player_count.
     """
     u = universes.select("run_id", "place_id", "universe_id")
-    d = details.select("run_id", "universe_id", F.col("name").alias("d_name"), "playing",
+    mapped = candidates.select("run_id", "place_id").join(u, ["run_id", "place_id"], "inner")
+    d = needed_details(details, mapped).select("run_id", "universe_id", F.col("name").alias("d_name"), "playing",
                        "visits", "favorites", F.lit(True).alias("has_detail"))
     joined = (candidates.join(u, ["run_id", "place_id"], "left")
               .join(d, ["run_id", "universe_id"], "left"))

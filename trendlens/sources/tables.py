@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlens.sources import schemas
 
@@ -16,22 +17,38 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "game_snapshots")
+def read_snapshots(spark: SparkSession, tables_dir: str, categories=None) -> DataFrame:
+    """The snapshot table, optionally restricted to some categories (pruned at the scan)."""
+    df = read_table(spark, tables_dir, "game_snapshots")
+    return df if categories is None else df.filter(F.col("category").isin(list(categories)))
 
 
 def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "category_rules")
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
+def union_categories(frames: dict[str, DataFrame]) -> DataFrame:
+    """Combine separately kept per-category snapshot tables into one, tagged with their
+    category key.  Rows are kept as they are (no de-duplication)."""
+    tagged = [df.withColumn("category", F.lit(key)).select(*schemas.SNAPSHOT_COLUMNS)
+              for key, df in frames.items()]
+    if not tagged:
+        raise ValueError("no category tables given")
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def read_store(spark: SparkSession, path: str, categories=None) -> DataFrame:
     """Read a snapshot store written by this library.
 
     A store that does not exist yet reads as an empty table with the declared
     schema, so dashboards and reports can run before the first collection.
     """
     try:
-        return spark.read.schema(schemas.GAME_SNAPSHOTS).parquet(path)
+        df = spark.read.schema(schemas.GAME_SNAPSHOTS).parquet(path)
+        return df if categories is None else df.filter(F.col("category").isin(list(categories)))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schemas.GAME_SNAPSHOTS)
