@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import series_rows, snapshot_rows
 from oracle import as_multiset
-from trendlens.functions.text import BAND_FLAT, NO_MOVERS_NOTICE, REPORT_ICON, iso_utc, safe_name
+from trendlens.functions.text import BAND_FLAT, NO_MOVERS_NOTICE, REPORT_ICON, iso_utc
 from trendlens.plans import dashboard, ingest, movers, store
 from trendlens.sources.schemas import CATEGORY_RULES, SNAPSHOT_COLUMNS
 from trendlens.sources.tables import read_rules, read_snapshots, read_store

@@ -74,3 +74,18 @@ def period_cutoff(as_of: Column, hours: int, cutoff: str = "day") -> Column:
     if cutoff == "day":
         return utc_midnight(start)
     raise ValueError(f"cutoff must be 'day' or 'exact', not {cutoff!r}")
+
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def ts_literal(value) -> Column:
+    """A timestamp literal for a UTC instant, exact to the microsecond and independent
+    of the session time zone; a literal lets Spark push the comparison into the scan."""
+    micros = (to_utc_datetime(value) - EPOCH) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(int(micros)))
+
+
+def from_micros(micros: int) -> dt.datetime:
+    """Aware UTC datetime of an epoch microsecond count."""
+    return EPOCH + dt.timedelta(microseconds=int(micros))

@@ -73,7 +73,8 @@ def _bucket(ts: Column, bucket_micros: int) -> Column:
 
 def with_prior(samples: DataFrame, cols: Sequence[str], cond: Column | None = None,
                keys: Sequence[str] = SERIES_KEY, name: str = "prior",
-               dedupe: bool = True, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+               dedupe: bool = True, bucket_micros: int = MICROS_PER_DAY,
+               keep_bucket: bool = False) -> DataFrame:
     """Attach, to every sample, the latest earlier sample of its series.
 
     ``name`` becomes a struct column (ts, run_id, *cols) of the latest sample
@@ -85,7 +86,9 @@ def with_prior(samples: DataFrame, cols: Sequence[str], cond: Column | None = No
     summary carried forward over earlier days.  That summary holds one row per
     series and day, so even a series holding a third of the table is split
     across as many tasks as it has days.  With ``dedupe`` repeated rows are
-    dropped inside the same partitioning (they share ts and run_id).
+    dropped inside the same partitioning (they share ts and run_id).  With
+    ``keep_bucket`` the ``_bucket`` column stays, so a following window over
+    (series, _bucket) reuses this partitioning instead of shuffling again.
     """
     keys = list(keys)
     part = [*keys, "_bucket"]
@@ -105,6 +108,7 @@ def with_prior(samples: DataFrame, cols: Sequence[str], cond: Column | None = No
     summary = x.groupBy(*part).agg(F.max(hit).alias("_last"))
     carry = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     edges = summary.select(*part, F.max("_last").over(carry).alias("_cross"))
-    return (x.join(edges, part, "left")
-            .withColumn(name, F.coalesce(F.col("_intra"), F.col("_cross")))
-            .drop("_intra", "_cross", "_bucket"))
+    out = (x.join(edges, part, "left")
+           .withColumn(name, F.coalesce(F.col("_intra"), F.col("_cross")))
+           .drop("_intra", "_cross"))
+    return out if keep_bucket else out.drop("_bucket")

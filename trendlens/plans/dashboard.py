@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.numeric import clean_visits, pct, pct_raw, round2, visit_ratio
 from trendlens.functions.text import GAME_URL_PREFIX, game_url, iso_utc
+from trendlens.functions.timeutil import from_micros, ts_literal
 from trendlens.operators.ranking import rank_within
 from trendlens.operators.series import SERIES_KEY, latest_rows, series_tail
 from trendlens.sources.schemas import SNAPSHOT_COLUMNS
@@ -44,9 +45,7 @@ def leaderboard(snapshots: DataFrame, as_of=None) -> DataFrame:
     With ``as_of`` only rows at or before it count (the board as it stood then).
     """
     if as_of is not None:
-        from trendlens.plans.movers import _ts_lit
-        from trendlens.functions.timeutil import to_utc_datetime
-        snapshots = snapshots.filter(F.col("ts") <= _ts_lit(to_utc_datetime(as_of)))
+        snapshots = snapshots.filter(F.col("ts") <= ts_literal(as_of))
     newest = latest_rows(snapshots, KEY, ["name", "player_count"])
     ranked = rank_within(newest, ["category"], [F.col("player_count").desc(), F.col("place_id")])
     return ranked.select("category", "rank", "place_id", "name",
@@ -365,7 +364,6 @@ def collapsing_games_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaderboard_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The board as it stood at the midpoint of the stored period (a replay of the past)."""
     snaps = read_snapshots(spark, tables_dir)
-    from trendlens.plans.movers import from_micros
     bounds = snaps.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
     if bounds["lo"] is None:
         return leaderboard(snaps)

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.numeric import pct
-from trendlens.functions.timeutil import (MICROS_PER_DAY, MICROS_PER_HOUR, hours_between,
-                                          to_utc_datetime, utc_day, utc_hour, utc_week_start)
+from trendlens.functions.timeutil import (EPOCH, MICROS_PER_DAY, hours_between,
+                                          to_utc_datetime, ts_literal, utc_day, utc_hour, utc_week_start)
 from trendlens.operators.ranking import top_k
 from trendlens.operators.series import SERIES_KEY, latest_rows, series_tail, with_prior
-from trendlens.plans.movers import _ts_lit, latest_ts
+from trendlens.plans.movers import latest_ts
 from trendlens.sources.tables import read_snapshots
 
 KEY = list(SERIES_KEY)
@@ -55,10 +55,8 @@ def growth_streaks(snapshots: DataFrame) -> DataFrame:
     (series, day) and summed over the days after the last break, so the work of
     a hot series is spread over its days.
     """
-    x = with_prior(snapshots.select(*KEY, "ts", "run_id", "player_count"), ["player_count"])
-    us = F.unix_micros("ts")
-    x = (x.withColumn("_bucket", ((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("long"))
-         .withColumn("_brk", F.col("prior").isNull() | (F.col("player_count") <= F.col("prior.player_count")))
+    x = with_prior(snapshots.select(*KEY, "ts", "run_id", "player_count"), ["player_count"], keep_bucket=True)
+    x = (x.withColumn("_brk", F.col("prior").isNull() | (F.col("player_count") <= F.col("prior.player_count")))
          .withColumn("_k", F.struct("ts", "run_id")))
     w = Window.partitionBy(*KEY, "_bucket")
     x = x.withColumn("_last_brk", F.max(F.when(F.col("_brk"), F.col("_k"))).over(w))
@@ -81,9 +79,9 @@ def growth_streaks(snapshots: DataFrame) -> DataFrame:
 def stale_games(snapshots: DataFrame, as_of, hours: float = 72) -> DataFrame:
     """Series whose newest sample (at or before ``as_of``) is older than ``hours``."""
     as_of = to_utc_datetime(as_of)
-    end = _ts_lit(as_of)
+    end = ts_literal(as_of)
     newest = latest_rows(snapshots.filter(F.col("ts") <= end), KEY, ["player_count"])
-    limit = _ts_lit(as_of - dt.timedelta(hours=hours))
+    limit = ts_literal(as_of - dt.timedelta(hours=hours))
     return (newest.filter(F.col("ts") < limit)
             .select(*KEY, F.col("ts").alias("last_ts"), F.col("player_count").alias("last_players"),
                     hours_between(end, F.col("ts")).alias("hours_since")))
@@ -269,7 +267,7 @@ def growth_streaks_job(spark, tables_dir):
 def stale_games_job(spark, tables_dir):
     """Stale as of the newest stored sample."""
     snaps = _snaps(spark, tables_dir)
-    as_of = latest_ts(snaps) or dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
+    as_of = latest_ts(snaps) or EPOCH
     return stale_games(snaps, as_of)
 
 

@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.numeric import mover_growth
 from trendlens.functions.text import (DAILY_SPAN, DEFAULT_UNIT, NO_MOVERS_NOTICE,
                                       REPORT_ICON, WEEKLY_SPAN, mover_entry, report_title,
                                       safe_name, trend_band)
-from trendlens.functions.timeutil import to_utc_datetime
+from trendlens.functions.timeutil import EPOCH, from_micros, to_utc_datetime, ts_literal
 from trendlens.operators.ranking import top_k
 from trendlens.operators.series import SERIES_KEY
 from trendlens.sources.tables import read_rules, read_snapshots
@@ -38,11 +38,6 @@ def latest_ts(snapshots: DataFrame) -> dt.datetime | None:
     return None if micros is None else from_micros(micros)
 
 
-def from_micros(micros: int) -> dt.datetime:
-    """Aware UTC datetime of an epoch microsecond count."""
-    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(micros))
-
-
 def period_bounds(as_of, hours: int, cutoff: str = "day") -> tuple[dt.datetime, dt.datetime]:
     """(start, end) of a report period as UTC datetimes."""
     end = to_utc_datetime(as_of)
@@ -54,11 +49,6 @@ def period_bounds(as_of, hours: int, cutoff: str = "day") -> tuple[dt.datetime,
     return start, end
 
 
-def _ts_lit(value: dt.datetime) -> Column:
-    micros = int((value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
-    return F.timestamp_micros(F.lit(micros))
-
-
 def period_endpoints(snapshots: DataFrame, as_of, hours: int = 24, cutoff: str = "day",
                      with_samples: bool = True) -> DataFrame:
     """First and last sample of every series within [cutoff, as_of].
@@ -68,7 +58,7 @@ def period_endpoints(snapshots: DataFrame, as_of, hours: int = 24, cutoff: str =
     row with the greatest run_id is used.
     """
     start, end = period_bounds(as_of, hours, cutoff)
-    inside = snapshots.filter((F.col("ts") >= _ts_lit(start)) & (F.col("ts") <= _ts_lit(end)))
+    inside = snapshots.filter((F.col("ts") >= ts_literal(start)) & (F.col("ts") <= ts_literal(end)))
     sample = F.struct("run_id", "player_count", "name")
     if with_samples:
         per_ts = inside.groupBy(*KEY, "ts").agg(F.max(sample).alias("s"))
@@ -173,32 +163,29 @@ def growth_alerts(snapshots: DataFrame, as_of, hours: int = 24, cutoff: str = "d
 # Jobs report as of the newest stored sample, as right after a collection.
 
 def _snaps_and_as_of(spark: SparkSession, tables_dir: str):
+    """The snapshots and the newest sample time (the epoch for an empty store, which
+    then simply yields no movers)."""
     snaps = read_snapshots(spark, tables_dir)
-    return snaps, latest_ts(snaps)
-
-
-def _empty_like_movers(snaps: DataFrame) -> DataFrame:
-    return top_movers(snaps.limit(0), dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc))
+    return snaps, latest_ts(snaps) or EPOCH
 
 
 def top_movers_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps, as_of = _snaps_and_as_of(spark, tables_dir)
-    return _empty_like_movers(snaps) if as_of is None else top_movers(snaps, as_of, 24)
+    return top_movers(snaps, as_of, 24)
 
 
 def top_movers_weekly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps, as_of = _snaps_and_as_of(spark, tables_dir)
-    return _empty_like_movers(snaps) if as_of is None else top_movers(snaps, as_of, 168)
+    return top_movers(snaps, as_of, 168)
 
 
 def top_movers_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps, as_of = _snaps_and_as_of(spark, tables_dir)
-    return _empty_like_movers(snaps) if as_of is None else top_movers(snaps, as_of, 24, cutoff="exact")
+    return top_movers(snaps, as_of, 24, cutoff="exact")
 
 
 def period_endpoints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps, as_of = _snaps_and_as_of(spark, tables_dir)
-    as_of = as_of or dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
     return period_endpoints(snaps, as_of, 24).select(
         "category", "place_id", "first_ts", "old", "last_ts", "current", "samples")
 
@@ -210,7 +197,6 @@ def mover_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _report_job(spark: SparkSession, tables_dir: str, hours: int, span: str, kind: str) -> DataFrame:
     from trendlens.session import work_dir
     snaps, as_of = _snaps_and_as_of(spark, tables_dir)
-    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     reports = mover_report(mover_entries(top_movers(snaps, as_of, hours)),
                            read_rules(spark, tables_dir), span)
     path = work_dir(spark, f"reports-{kind}")
@@ -229,11 +215,9 @@ def mover_report_weekly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_band_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps, as_of = _snaps_and_as_of(spark, tables_dir)
-    as_of = as_of or dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
     return trend_band_counts(snaps, as_of)
 
 
 def growth_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps, as_of = _snaps_and_as_of(spark, tables_dir)
-    as_of = as_of or dt.datetime(1970, 1, 2, tzinfo=dt.timezone.utc)
     return growth_alerts(snaps, as_of)

@@ -12,7 +12,6 @@ replayed batch or a restart leaves exactly the batch-ingest result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendlens.plans.ingest import (FUNNEL_COLUMNS, LandedRuns, append_snapshots, write_funnel,
                                     write_quarantine)
