@@ -166,3 +166,14 @@ def test_repeated_keys_and_ragged_documents(spark):
     bad = {(r["run_id"], r["src_pos"]): r["reason"] for r in parsers.listing_quarantine(docs).collect()}
     assert bad == {(0, 3): "bad_players", (0, 4): "bad_name", (1, None): "invalid_json",
                    (2, None): "no_games", (3, None): "no_games", (4, None): "no_games"}
+
+
+def test_one_malformed_detail_record_keeps_the_rest(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    # made-up detail batches: the second holds a record whose id is text
+    bodies = [(0, '{"data":[{"id":1,"name":"a","playing":5,"description":"long"},{"id":2,"playing":0}]}'),
+              (1, '{"data":[{"id":"x","name":"bad"},{"id":3,"name":null,"visits":9},null,7]}')]
+    df = spark.createDataFrame([(1, b, t0, 200, body) for b, body in bodies], DETAIL_RESPONSES)
+    got = {r["universe_id"]: (r["name"], r["playing"], r["visits"]) for r in parsers.parse_detail_records(df).collect()}
+    assert got == {1: ("a", 5, None), 2: (None, 0, None), 3: (None, None, 9)}

@@ -134,15 +134,17 @@ def parse_universe_responses(universe_responses: DataFrame) -> DataFrame:
 def detail_records(detail_responses: DataFrame) -> DataFrame:
     """Every record of every usable detail batch, with its batch and position.
 
-    Each element of ``data`` is parsed on its own, so one malformed record does
-    not discard the rest of its batch.
+    The body is parsed once with the record schema (unneeded members such as the
+    long descriptions are skipped, not materialised).  If that typed parse fails,
+    which happens when any one record is malformed, the batch is parsed again
+    record by record, so one bad record does not discard the rest of its batch.
     """
     ok = detail_responses.filter(F.col("status") == 200)
-    data = F.from_json("body", schemas.DETAIL_BODY_DDL)["data"]
-    exploded = ok.select("run_id", "batch", F.posexplode(data).alias("pos", "raw"))
-    rec = F.from_json("raw", schemas.DETAIL_RECORD_DDL)
-    return (exploded.select("run_id", "batch", "pos", rec.alias("r"))
-            .filter(F.col("r.id").isNotNull())
+    typed = F.from_json("body", schemas.DETAIL_TYPED_DDL)["data"]
+    one_by_one = F.transform(F.from_json("body", schemas.DETAIL_BODY_DDL)["data"],
+                             lambda raw: F.from_json(raw, schemas.DETAIL_RECORD_DDL))
+    exploded = ok.select("run_id", "batch", F.posexplode(F.coalesce(typed, one_by_one)).alias("pos", "r"))
+    return (exploded.filter(F.col("r.id").isNotNull())
             .select("run_id", "batch", "pos",
                     F.col("r.id").alias("universe_id"),
                     F.col("r.rootPlaceId").alias("root_place_id"),

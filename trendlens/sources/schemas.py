@@ -72,3 +72,5 @@ UNIVERSE_BODY_DDL = "universeId bigint"
 DETAIL_BODY_DDL = "data array<string>"
 DETAIL_RECORD_DDL = ("id bigint, rootPlaceId bigint, name string, playing bigint, "
                      "visits bigint, favoritedCount bigint")
+DETAIL_TYPED_DDL = ("data array<struct<id:bigint, rootPlaceId:bigint, name:string, playing:bigint, "
+                    "visits:bigint, favoritedCount:bigint>>")
