@@ -353,3 +353,69 @@ def viral_share(snapshots: DataFrame) -> DataFrame:
 
 def viral_share_job(spark, tables_dir):
     return viral_share(_snaps(spark, tables_dir))
+
+
+def category_momentum(snapshots: DataFrame) -> DataFrame:
+    """Per category and UTC day: whether the category's games rose or fell that day.
+
+    A *step* is a sample against the previous sample of its series (repeats
+    removed); it counts on the UTC day it ends.  ``mean_growth`` is the mean of
+    the steps' growth in percent (each rounded as on the dashboard), so a genre
+    rising as a whole shows a positive mean even when its biggest game is flat.
+    Previous samples come from ``with_prior``, which splits a hot series by day.
+    """
+    x = with_prior(snapshots.select(*KEY, "ts", "run_id", "player_count"), ["player_count"])
+    now, before = F.col("player_count"), F.col("prior.player_count")
+    steps = x.filter(F.col("prior").isNotNull()).select(
+        "category", utc_day(F.col("ts")).alias("day"), "place_id",
+        F.round(pct(now, before) * 100).cast("long").alias("cents"),
+        (now > before).alias("up"), (now < before).alias("down"))
+    # rounded growths are whole hundredths: summing them as integers keeps the mean
+    # independent of the order in which partial sums are combined
+    per = steps.groupBy("category", "day").agg(
+        F.count_distinct("place_id").alias("games"),
+        F.count(F.lit(1)).alias("steps"),
+        F.count_if("up").alias("rising"),
+        F.count_if("down").alias("falling"),
+        F.sum("cents").alias("cents"))
+    return per.select("category", "day", "games", "steps", "rising", "falling",
+                      (F.col("cents") / (F.col("steps") * 100.0)).alias("mean_growth"))
+
+
+def category_momentum_job(spark, tables_dir):
+    return category_momentum(_snaps(spark, tables_dir))
+
+
+def reentry_games(snapshots: DataFrame, gap_hours: float = 168) -> DataFrame:
+    """Series that went unsampled for more than ``gap_hours`` and then came back.
+
+    One row per such gap: when the game left and returned, the counts at both
+    ends, and how many samples the series has before and after the gap.
+    ``gap_hours`` must be at least 24, so the sample that opens a gap is the
+    last of its UTC day and the samples before it are a running count of
+    per-day sample counts (one row per series and day, not per sample).
+    """
+    if gap_hours < 24:
+        raise ValueError("gap_hours must be at least 24")
+    x = with_prior(snapshots.select(*KEY, "ts", "run_id", "player_count"), ["player_count"])
+    hours = hours_between(F.col("ts"), F.col("prior.ts"))
+    gaps = (x.filter(F.col("prior").isNotNull()).withColumn("gap_hours", hours)
+            .filter(F.col("gap_hours") > gap_hours)
+            .select(*KEY, utc_day(F.col("prior.ts")).alias("day"),
+                    F.col("prior.ts").alias("left_ts"), F.col("ts").alias("back_ts"), "gap_hours",
+                    F.col("prior.player_count").alias("players_before"),
+                    F.col("player_count").alias("players_after")))
+    per_day = (snapshots.select(*KEY, "run_id", utc_day(F.col("ts")).alias("day")).distinct()
+               .groupBy(*KEY, "day").agg(F.count(F.lit(1)).alias("c")))
+    running = Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*KEY)
+    counts = per_day.select(*KEY, "day", F.sum("c").over(running).alias("upto"),
+                            F.sum("c").over(whole).alias("total"))
+    return (gaps.join(counts, [*KEY, "day"], "inner")
+            .select(*KEY, "left_ts", "back_ts", "gap_hours", "players_before", "players_after",
+                    F.col("upto").alias("samples_before"),
+                    (F.col("total") - F.col("upto")).alias("samples_after")))
+
+
+def reentry_games_job(spark, tables_dir):
+    return reentry_games(_snaps(spark, tables_dir))

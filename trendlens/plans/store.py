@@ -11,11 +11,11 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.match import matches_any
-from trendlens.functions.timeutil import utc_day
+from trendlens.functions.timeutil import hours_between, to_utc_datetime, ts_literal, utc_day
 from trendlens.operators.series import SERIES_KEY, latest_rows
 from trendlens.session import work_dir
 from trendlens.sources.rules import rules_fit_broadcast, rules_table
@@ -97,6 +97,27 @@ def run_summary(snapshots: DataFrame) -> DataFrame:
         F.sum("player_count").alias("total_players"))
 
 
+def store_freshness(snapshots: DataFrame, rules: DataFrame, as_of=None,
+                    max_minutes: float = 24 * 60) -> DataFrame:
+    """Per configured category: its newest stored run and how far it trails the report time.
+
+    ``as_of`` defaults to the newest sample in the whole store, so a category
+    whose collection stopped while others went on shows a growing lag.
+    ``late`` is true when the lag exceeds ``max_minutes`` or the category has no
+    rows at all, so a failed collection is noticed before a report goes out.
+    """
+    per = snapshots.groupBy("category").agg(F.max("ts").alias("newest_ts"),
+                                            F.count_distinct("run_id").alias("runs"))
+    # one row per stored category, so the store-wide newest time is a tiny global window
+    end = F.max("newest_ts").over(Window.partitionBy()) if as_of is None else ts_literal(to_utc_datetime(as_of))
+    out = rules.select("category", "label").join(per.withColumn("as_of", end), "category", "left")
+    lag_minutes = hours_between(F.col("as_of"), F.col("newest_ts")) * 60.0
+    return out.select("category", "label", "newest_ts",
+                      F.coalesce("runs", F.lit(0)).cast("long").alias("runs"),
+                      lag_minutes.alias("minutes_behind"),
+                      F.coalesce(lag_minutes > max_minutes, F.lit(True)).alias("late"))
+
+
 def _multi(snapshots: DataFrame, key: str, value: str, n_name: str, list_name: str) -> DataFrame:
     pairs = snapshots.filter(F.col(value).isNotNull() & F.col(key).isNotNull()).select(key, value).distinct()
     return (pairs.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias(n_name),
@@ -162,3 +183,7 @@ def category_overlap_job(spark, tables_dir):
 
 def rule_drift_job(spark, tables_dir):
     return rule_drift(read_snapshots(spark, tables_dir), read_rules(spark, tables_dir))
+
+
+def store_freshness_job(spark, tables_dir):
+    return store_freshness(read_snapshots(spark, tables_dir), read_rules(spark, tables_dir))
