@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from helpers import snapshot_rows
 from trendlens.functions.numeric import round2
 from trendlens.operators.ranking import rank_within, top_k
-from trendlens.operators.series import latest_rows, series_tail, with_prior
+from trendlens.functions.timeutil import MICROS_PER_DAY, MICROS_PER_HOUR
+from trendlens.operators.series import (MIN_BUCKET_MICROS, bucket_width, latest_rows, series_tail,
+                                        with_prior)
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -64,6 +67,31 @@ def test_with_prior_matches_brute_force(spark):
     assert got_low == _brute_prior(rows, lambda r: r["player_count"] < 3000)
 
 
+@pytest.mark.parametrize("width", [7 * 60 * 1_000_000, MICROS_PER_HOUR, MICROS_PER_DAY, 7 * MICROS_PER_DAY])
+def test_with_prior_does_not_depend_on_bucket_width(spark, width):
+    rows = _rows()
+    df = snapshot_rows(spark, rows)
+    got = {((r["category"], r["place_id"]), r["run_id"]):
+           None if r["prior"] is None else (r["prior"]["ts"].replace(tzinfo=UTC), r["prior"]["run_id"],
+                                            r["prior"]["player_count"])
+           for r in with_prior(df, ["player_count"], bucket_micros=width).collect()}
+    assert got == _brute_prior(rows)
+
+
+def test_bucket_width_narrows_as_runs_multiply(spark):
+    start = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    rows = [dict(place_id=1, player_count=1, ts=start + dt.timedelta(hours=i), run_id=i) for i in range(240)]
+    df = snapshot_rows(spark, rows)
+    assert bucket_width(df) == MICROS_PER_DAY
+    span = 239 * MICROS_PER_HOUR
+    # the run count is estimated, so the width is checked within the estimate's error
+    assert bucket_width(df, target=12) == pytest.approx(span * 12 / 240, rel=0.1)
+    assert bucket_width(df, target=1) == pytest.approx(span / 240, rel=0.1)
+    dense = [dict(r, ts=start + dt.timedelta(milliseconds=40 * r["run_id"])) for r in rows]
+    assert bucket_width(snapshot_rows(spark, dense), target=1) == MIN_BUCKET_MICROS
+    assert bucket_width(snapshot_rows(spark, [])) == MICROS_PER_DAY
+
+
 def test_latest_and_tail_ignore_repeats(spark):
     rows = _rows(11)
     df = snapshot_rows(spark, rows)

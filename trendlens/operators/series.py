@@ -14,7 +14,7 @@ operators here therefore avoid sending a whole series to one task:
   partial group limit before the shuffle, so at most N samples per series
   leave each map task;
 * previous-row lookups work inside (series, time bucket) partitions and bridge
-  bucket edges with a small per-bucket summary.
+  bucket edges with a small per-bucket summary; buckets narrow as runs multiply.
 """
 
 from __future__ import annotations
@@ -66,6 +66,28 @@ def series_tail(snapshots: DataFrame, n: int = 60, keys: Sequence[str] = SERIES_
     return ranked.filter(F.col("age") <= n).dropDuplicates([*keys, "run_id"])
 
 
+MIN_BUCKET_MICROS = 1_000_000
+BUCKET_TARGET_SAMPLES = 1_000_000
+
+
+def bucket_width(samples: DataFrame, target: int = BUCKET_TARGET_SAMPLES,
+                 widest: int = MICROS_PER_DAY) -> int:
+    """Width in microseconds of the time buckets that ``with_prior`` splits series into.
+
+    A series holds at most one sample per run, so one series' bucket holds at most
+    the runs that started in it.  With runs spread over the stored span, a width
+    of ``span * target / runs`` keeps a bucket near ``target`` samples.  The width
+    is a day while runs are few and narrows as they multiply (never below a
+    second).  Costs one small aggregate over ``ts`` and ``run_id``.
+    """
+    row = samples.agg(F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi"),
+                      F.approx_count_distinct("run_id", 0.05).alias("runs")).first()
+    if row is None or not row["runs"]:
+        return widest
+    span = max(int(row["hi"]) - int(row["lo"]), 1)
+    return int(max(MIN_BUCKET_MICROS, min(widest, span * target // int(row["runs"]))))
+
+
 def _bucket(ts: Column, bucket_micros: int) -> Column:
     us = F.unix_micros(ts)
     return ((us - F.pmod(us, F.lit(bucket_micros))) / F.lit(bucket_micros)).cast("long")
@@ -73,7 +95,7 @@ def _bucket(ts: Column, bucket_micros: int) -> Column:
 
 def with_prior(samples: DataFrame, cols: Sequence[str], cond: Column | None = None,
                keys: Sequence[str] = SERIES_KEY, name: str = "prior",
-               dedupe: bool = True, bucket_micros: int = MICROS_PER_DAY,
+               dedupe: bool = True, bucket_micros: int | None = None,
                keep_bucket: bool = False) -> DataFrame:
     """Attach, to every sample, the latest earlier sample of its series.
 
@@ -81,15 +103,19 @@ def with_prior(samples: DataFrame, cols: Sequence[str], cond: Column | None = No
     that precedes the row in (ts, run_id) order and satisfies ``cond`` (any
     sample when ``cond`` is None); null when there is none.
 
-    Work is partitioned by (series, UTC day): within a day a window gives the
-    answer; for the first rows of a day the answer comes from a per-(series, day)
-    summary carried forward over earlier days.  That summary holds one row per
-    series and day, so even a series holding a third of the table is split
-    across as many tasks as it has days.  With ``dedupe`` repeated rows are
+    Work is partitioned by (series, time bucket): within a bucket a window gives
+    the answer; for the first rows of a bucket the answer comes from a
+    per-(series, bucket) summary carried forward over earlier buckets.  That
+    summary holds one row per series and bucket, so even a series holding a
+    third of the table is split across as many tasks as it has buckets.  The
+    bucket is ``bucket_micros`` wide, by default a day or less as chosen by
+    ``bucket_width`` from the number of runs.  With ``dedupe`` repeated rows are
     dropped inside the same partitioning (they share ts and run_id).  With
     ``keep_bucket`` the ``_bucket`` column stays, so a following window over
     (series, _bucket) reuses this partitioning instead of shuffling again.
     """
+    if bucket_micros is None:
+        bucket_micros = bucket_width(samples)
     keys = list(keys)
     part = [*keys, "_bucket"]
     order = [F.col("ts"), F.col("run_id")]

@@ -2,7 +2,8 @@
 rank movement, churn, cohorts, breakouts and comparisons.
 
 Sequential questions (what was the previous sample?) use ``with_prior``, which
-works per (series, UTC day), so no single task sees a whole hot series.
+works per (series, time bucket of a day or less), so no single task sees a whole
+hot series.
 Counting questions first collapse repeated rows with a shuffle keyed on the run
 as well, then aggregate with map-side combine.
 """
@@ -52,8 +53,8 @@ def growth_streaks(snapshots: DataFrame) -> DataFrame:
 
     A *break* is a sample not above its predecessor (the first sample is one).
     The streak is the number of samples after the last break; it is counted per
-    (series, day) and summed over the days after the last break, so the work of
-    a hot series is spread over its days.
+    (series, time bucket) and summed over the buckets after the last break, so
+    the work of a hot series is spread over its buckets.
     """
     x = with_prior(snapshots.select(*KEY, "ts", "run_id", "player_count"), ["player_count"], keep_bucket=True)
     x = (x.withColumn("_brk", F.col("prior").isNull() | (F.col("player_count") <= F.col("prior.player_count")))
@@ -362,7 +363,7 @@ def category_momentum(snapshots: DataFrame) -> DataFrame:
     removed); it counts on the UTC day it ends.  ``mean_growth`` is the mean of
     the steps' growth in percent (each rounded as on the dashboard), so a genre
     rising as a whole shows a positive mean even when its biggest game is flat.
-    Previous samples come from ``with_prior``, which splits a hot series by day.
+    Previous samples come from ``with_prior``, which splits a hot series by time.
     """
     x = with_prior(snapshots.select(*KEY, "ts", "run_id", "player_count"), ["player_count"])
     now, before = F.col("player_count"), F.col("prior.player_count")
