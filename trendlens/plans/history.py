@@ -129,18 +129,26 @@ def daily_top_games(snapshots: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def _category_runs(rows: DataFrame) -> DataFrame:
-    """Per category its runs in order (earliest ts, then run_id) with the previous run."""
-    runs = rows.groupBy("category", "run_id").agg(F.min("ts").alias("run_ts"))
-    w = Window.partitionBy("category").orderBy("run_ts", "run_id")
-    return runs.withColumn("prev_run", F.lag("run_id").over(w)).withColumn(
-        "next_run", F.lead("run_id").over(w))
+    """Per category its runs in order (earliest ts, then run_id) with the previous and next run.
+
+    Runs multiply with collection, so the previous run comes from ``with_prior``
+    (split by time bucket) rather than one window over all of a category's runs;
+    the next run is the run whose previous run this one is.
+    """
+    runs = rows.groupBy("category", "run_id").agg(F.min("ts").alias("ts"))
+    linked = (with_prior(runs, [], keys=["category"], dedupe=False)
+              .select("category", "run_id", F.col("ts").alias("run_ts"), F.col("prior.run_id").alias("prev_run")))
+    following = (linked.filter(F.col("prev_run").isNotNull())
+                 .select("category", F.col("prev_run").alias("run_id"), F.col("run_id").alias("next_run")))
+    return linked.join(following, ["category", "run_id"], "left")
 
 
 def rank_changes(snapshots: DataFrame) -> DataFrame:
     """Each game's rank within its category per run, with its rank in the previous run.
 
     A run stores at most a few hundred games per category, so ranking within
-    (category, run) is a bounded window.
+    (category, run) is a bounded window.  Consecutive runs are linked by
+    ``_category_runs``.
     """
     rows = _dedupe(snapshots, ["ts", "player_count"])
     w = Window.partitionBy("category", "run_id").orderBy(F.col("player_count").desc(), F.col("place_id"))
