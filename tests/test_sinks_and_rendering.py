@@ -154,3 +154,19 @@ def test_compaction_reruns_to_the_same_rows(spark, odd_dir):
     assert len(a) == snaps.select("run_id", "category", "place_id").distinct().count()
     missing = store.read_compacted_store(spark, f"{base}/never-written")
     assert missing.count() == 0 and missing.columns == SNAPSHOT_COLUMNS
+
+
+def test_category_id_lists_are_assembled_from_ordered_chunks(spark, sf_dir):
+    from trendlens.sources.tables import read_rules, read_snapshots
+    cards = dashboard.game_cards(read_snapshots(spark, sf_dir)).select("category", "place_id", "players").cache()
+    rules = read_rules(spark, sf_dir)
+    expected = {}
+    for r in cards.collect():
+        expected.setdefault(r["category"], []).append((-r["players"], r["place_id"]))
+    got = {r["category"]: (r["total_games"], r["place_ids"])
+           for r in dashboard.dashboard_categories(cards, rules, chunk=7).collect()}
+    assert {c for c, (n, _) in got.items() if n} == set(expected)
+    for cat, (n, ids) in got.items():
+        want = [p for _, p in sorted(expected.get(cat, []))]
+        assert (n, ids) == (len(want), want)
+    cards.unpersist()

@@ -199,13 +199,29 @@ def category_totals(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_categories(cards: DataFrame, rules: DataFrame) -> DataFrame:
+def _card_order(cards: DataFrame) -> DataFrame:
+    """Cards numbered 1..n within their category: players descending, then place_id."""
+    return rank_within(cards, ["category"], [F.col("players").desc(), F.col("place_id")])
+
+
+def dashboard_categories(cards: DataFrame, rules: DataFrame, ranked: DataFrame | None = None,
+                         chunk: int = 10_000) -> DataFrame:
     """Every configured category with label, game count and its place ids in card order
-    (players descending, then place_id)."""
-    order = F.struct((-F.col("players")).alias("neg_players"), F.col("place_id"))
-    per = cards.groupBy("category").agg(
-        F.count(F.lit(1)).alias("total_games"),
-        F.transform(F.sort_array(F.collect_list(order)), lambda s: s["place_id"]).alias("place_ids"))
+    (players descending, then place_id).
+
+    The id list is one value per category, so its final assembly is one task
+    per category; that task only concatenates chunks of ``chunk`` consecutive
+    ranks, each gathered and sorted in parallel.  ``ranked`` is the output of
+    the card ranking when the caller already has it.
+    """
+    ranked = _card_order(cards) if ranked is None else ranked
+    pieces = ranked.groupBy("category", ((F.col("rank") - 1) / chunk).cast("long").alias("_chunk")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.transform(F.sort_array(F.collect_list(F.struct("rank", "place_id"))), lambda s: s["place_id"]).alias("ids"))
+    per = pieces.groupBy("category").agg(
+        F.sum("n").alias("total_games"),
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("_chunk", "ids"))),
+                              lambda s: s["ids"])).alias("place_ids"))
     return (rules.select("category", "label").join(per, "category", "left")
             .select("category", "label",
                     F.coalesce("total_games", F.lit(0)).cast("long").alias("total_games"),
@@ -235,9 +251,9 @@ def write_dashboard(cards: DataFrame, rules: DataFrame, path: str,
     stamp = updated_at.isoformat()
     export_id = updated_at.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     target = f"{path.rstrip('/')}/{export_id}"
-    cats = dashboard_categories(cards, rules).withColumn("updated_at", F.lit(stamp))
+    ranked = _card_order(cards)
+    cats = dashboard_categories(cards, rules, ranked).withColumn("updated_at", F.lit(stamp))
     cats.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(f"{target}/categories")
-    ranked = rank_within(cards, ["category"], [F.col("players").desc(), F.col("place_id")])
     (_json_ready(ranked).repartitionByRange("category", "rank").sortWithinPartitions("category", "rank")
      .write.mode("errorifexists").option("ignoreNullFields", False)
      .partitionBy("category").json(f"{target}/cards"))
@@ -253,12 +269,12 @@ def dashboard_document(cards: DataFrame, rules: DataFrame, updated_at: str) -> D
     This gathers every card into one value, so it is only for bounded inputs;
     ``write_dashboard`` is the scalable export.
     """
-    ranked = rank_within(cards, ["category"], [F.col("players").desc(), F.col("place_id")])
+    ranked = _card_order(cards)
     card = F.struct(*[F.col(c) for c in CARD_COLUMNS if c != "category"])
     per = _json_ready(ranked).groupBy("category").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", card.alias("card")))),
                     lambda s: s["card"]).alias("games"))
-    cats = dashboard_categories(cards, rules).join(per, "category", "left")
+    cats = dashboard_categories(cards, rules, ranked).join(per, "category", "left")
     entry = F.struct("label", "total_games",
                      F.coalesce("games", F.array()).alias("games"))
     doc = cats.agg(F.map_from_entries(F.collect_list(F.struct("category", entry))).alias("categories"))
