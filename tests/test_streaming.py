@@ -107,3 +107,19 @@ def test_ingest_stream_equals_batch_ingest(spark, sf_dir):
     e = as_multiset(batch.funnel().collect(), cols)
     g = as_multiset(read_funnel(spark, stream_paths["funnel"]).collect(), cols)
     assert e == g, diff(e, g)
+
+
+def test_batch_store_keeps_every_row_whether_or_not_buckets_are_salted(spark, sf_dir):
+    from trendlens.sources.schemas import GAME_SNAPSHOTS
+    from trendlens.streaming.common import BatchStore, key_bucket
+    rows = read_snapshots(spark, sf_dir).dropDuplicates(["category", "place_id", "run_id"])
+    expected = as_multiset(rows.collect(), rows.columns)
+    for per_task in (10 ** 9, 5_000):
+        store = BatchStore(spark, os.path.join(tempfile.mkdtemp(prefix="batch-store-"), "s"), GAME_SNAPSHOTS)
+        store.append(rows, 0, rows_per_task=per_task)
+        store.append(rows, 0, rows_per_task=per_task)   # a replayed batch replaces itself
+        back = store.read().select(*rows.columns)
+        assert as_multiset(back.collect(), rows.columns) == expected
+        some = store.read([0, 1, 2]).select(*rows.columns)
+        want = rows.filter(key_bucket().isin(0, 1, 2))
+        assert as_multiset(some.collect(), rows.columns) == as_multiset(want.collect(), rows.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_BUCKETS = 64
+ROWS_PER_WRITE_TASK = 4_000_000
 
 
 def stream_source_path(path: str) -> str:
@@ -66,10 +67,23 @@ class BatchStore:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int = STORE_BUCKETS):
         self.spark, self.path, self.schema, self.buckets = spark, path.rstrip("/"), schema, buckets
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch_id", F.lit(int(batch_id)))
-         .withColumn("bucket", key_bucket(buckets=self.buckets))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def append(self, rows: DataFrame, batch_id: int, rows_per_task: int = ROWS_PER_WRITE_TASK) -> None:
+        """Write one batch, about one file per bucket.
+
+        Rows are shuffled to their bucket before the write, so a batch makes one
+        file per bucket instead of one per (task, bucket).  A batch larger than
+        ``rows_per_task`` spreads each bucket over several tasks by a salt on
+        (place_id, run_id), so a bucket holding a hot game is still split.
+        """
+        spread = max(1, -(-rows.count() // rows_per_task))
+        staged = (rows.withColumn("batch_id", F.lit(int(batch_id)))
+                  .withColumn("bucket", key_bucket(buckets=self.buckets)))
+        if spread == 1:
+            staged = staged.repartition(self.buckets, "bucket")
+        else:
+            salt = F.pmod(F.xxhash64("place_id", "run_id"), F.lit(spread))
+            staged = staged.repartition(self.buckets * spread, F.col("bucket"), salt)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "bucket").parquet(self.path))
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
