@@ -122,7 +122,11 @@ def candidate_sources(candidates: DataFrame, universes: DataFrame, details: Data
 
 def build_snapshots(candidates: DataFrame, universes: DataFrame, details: DataFrame) -> DataFrame:
     """Snapshot rows of the landed runs (skipped candidates give no row)."""
-    tagged = attach_sources(best_candidates(candidates), universes, details)
+    return snapshots_of(attach_sources(best_candidates(candidates), universes, details))
+
+
+def snapshots_of(tagged: DataFrame) -> DataFrame:
+    """Snapshot rows from candidates with their sources, one per (run, category, place)."""
     return (tagged.filter(F.col("source") != "skipped")
             .select("run_id", "category", "place_id", "universe_id",
                     F.coalesce(F.col("d_name"), F.col("name")).alias("name"),
@@ -203,22 +207,31 @@ def append_snapshots(rows: DataFrame, store_path: str) -> None:
      .partitionBy("category", "run_id").parquet(store_path))
 
 
+def write_by_run(df: DataFrame, path: str) -> None:
+    """Write rows partitioned by run, replacing the partitions of rerun runs.
+
+    A run's rows are few (one funnel row per category, at most one quarantine
+    row per listing entry), so they are gathered first: one file per run.
+    """
+    (df.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(path))
+
+
 def write_funnel(funnel: DataFrame, path: str) -> None:
     """Write the per-run funnel, replacing the rows of rerun runs."""
-    (funnel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+    write_by_run(funnel, path)
 
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
     """Keep unusable input apart, replacing the rows of rerun runs."""
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+    write_by_run(quarantine, path)
 
 
 class LandedRuns:
     """The landed payloads of a set of runs and the frames derived from them.
 
-    Parsed listing entries are persisted once because every step reads them.
+    Parsed listing entries, and the candidates joined to their sources, are
+    persisted once because several outputs read them.
     """
 
     def __init__(self, listing_docs: DataFrame, universe_responses: DataFrame,
@@ -239,12 +252,18 @@ class LandedRuns:
         self.details = landed.parse_detail_records(detail_responses)
         self.classified = classify_listing(self.valid, rules)
         self.candidates = top_candidates(self.classified)
+        self._persist, self._tagged = persist, None
 
     def tagged(self) -> DataFrame:
-        return attach_sources(self.candidates, self.universes, self.details)
+        """Every candidate with its universe, detail record and count source."""
+        if self._tagged is None:
+            tagged = attach_sources(self.candidates, self.universes, self.details)
+            self._tagged = tagged.persist() if self._persist else tagged
+        return self._tagged
 
     def snapshots(self) -> DataFrame:
-        return build_snapshots(self.candidates, self.universes, self.details).select(*INGESTED_COLUMNS)
+        # sources depend only on (run, place), so the best rank can be taken after attaching them
+        return snapshots_of(best_candidates(self.tagged())).select(*INGESTED_COLUMNS)
 
     def funnel(self) -> DataFrame:
         return ingest_funnel(self.docs, self.entries, self.classified, self.tagged(),
@@ -259,6 +278,8 @@ class LandedRuns:
 
     def release(self) -> None:
         self.entries.unpersist()
+        if self._tagged is not None:
+            self._tagged.unpersist()
 
 
 def ingest_runs(landed_runs: LandedRuns, out_dir: str) -> dict[str, str]:
