@@ -57,3 +57,16 @@ def test_freshness_flags_stopped_and_empty_categories(spark):
     assert got == {"a": (1, 24 * 60.0, False), "b": (1, 3 * 24 * 60.0, True), "e": (0, None, True)}
     pinned = store.store_freshness(snapshot_rows(spark, rows), rules, as_of=ts(3, 12))
     assert {r["category"]: r["minutes_behind"] for r in pinned.collect()}["a"] == 180.0
+
+
+def test_overcount_sums_places_beyond_the_largest(spark):
+    rows = [dict(place_id=1, universe_id=10, player_count=500, ts=ts(1), run_id=1),
+            dict(place_id=1, universe_id=10, player_count=500, ts=ts(1), run_id=1),   # repeated row
+            dict(place_id=2, universe_id=10, player_count=500, ts=ts(1), run_id=1),
+            dict(place_id=3, universe_id=10, player_count=80, ts=ts(1), run_id=1),
+            dict(place_id=4, universe_id=11, player_count=9, ts=ts(1), run_id=1),     # alone
+            dict(place_id=5, universe_id=None, player_count=7, ts=ts(1), run_id=1),
+            dict(place_id=6, universe_id=None, player_count=7, ts=ts(1), run_id=1),   # no universe
+            dict(place_id=1, universe_id=10, player_count=600, ts=ts(2), run_id=2)]
+    got = [tuple(r) for r in store.universe_overcount(snapshot_rows(spark, rows)).collect()]
+    assert got == [("c", 1, 10, 3, 1080, 580)]

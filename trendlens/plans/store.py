@@ -118,6 +118,28 @@ def store_freshness(snapshots: DataFrame, rules: DataFrame, as_of=None,
                       F.coalesce(lag_minutes > max_minutes, F.lit(True)).alias("late"))
 
 
+def universe_overcount(snapshots: DataFrame) -> DataFrame:
+    """Per category, run and universe stored under several places: how much is counted twice.
+
+    Places that share a universe each store that universe's figures, so summing
+    a category's players counts the universe once per place.  ``overcount`` is
+    the players beyond the universe's largest single row, the amount by which
+    the run's category total overstates distinct players.  Repeated rows are
+    collapsed first; the grouping is by (category, run, universe), which a run
+    bounds by its cap.
+    """
+    rows = (snapshots.filter(F.col("universe_id").isNotNull())
+            .groupBy("category", "run_id", "place_id")
+            .agg(F.first("universe_id").alias("universe_id"), F.first("player_count").alias("player_count")))
+    per = rows.groupBy("category", "run_id", "universe_id").agg(
+        F.count(F.lit(1)).alias("places"),
+        F.sum("player_count").alias("counted_players"),
+        F.max("player_count").alias("max_players"))
+    return (per.filter(F.col("places") >= 2)
+            .select("category", "run_id", "universe_id", "places", "counted_players",
+                    (F.col("counted_players") - F.col("max_players")).alias("overcount")))
+
+
 def _multi(snapshots: DataFrame, key: str, value: str, n_name: str, list_name: str) -> DataFrame:
     pairs = snapshots.filter(F.col(value).isNotNull() & F.col(key).isNotNull()).select(key, value).distinct()
     return (pairs.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias(n_name),
@@ -187,3 +209,7 @@ def rule_drift_job(spark, tables_dir):
 
 def store_freshness_job(spark, tables_dir):
     return store_freshness(read_snapshots(spark, tables_dir), read_rules(spark, tables_dir))
+
+
+def universe_overcount_job(spark, tables_dir):
+    return universe_overcount(read_snapshots(spark, tables_dir))
