@@ -19,7 +19,7 @@ from trendlens.functions.numeric import pct
 from trendlens.functions.timeutil import (EPOCH, MICROS_PER_DAY, hours_between,
                                           to_utc_datetime, ts_literal, utc_day, utc_hour, utc_week_start)
 from trendlens.operators.ranking import top_k
-from trendlens.operators.series import SERIES_KEY, latest_rows, series_tail, with_prior
+from trendlens.operators.series import SERIES_KEY, bucket_width, latest_rows, series_tail, with_prior
 from trendlens.plans.movers import latest_ts
 from trendlens.sources.tables import read_snapshots
 
@@ -136,7 +136,8 @@ def _category_runs(rows: DataFrame) -> DataFrame:
     the next run is the run whose previous run this one is.
     """
     runs = rows.groupBy("category", "run_id").agg(F.min("ts").alias("ts"))
-    linked = (with_prior(runs, [], keys=["category"], dedupe=False)
+    # the width is sized from the rows directly (one map-side aggregate, no run grouping)
+    linked = (with_prior(runs, [], keys=["category"], dedupe=False, bucket_micros=bucket_width(rows))
               .select("category", "run_id", F.col("ts").alias("run_ts"), F.col("prior.run_id").alias("prev_run")))
     following = (linked.filter(F.col("prev_run").isNotNull())
                  .select("category", F.col("prev_run").alias("run_id"), F.col("run_id").alias("next_run")))
