@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -62,6 +63,9 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one job run under the shared checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/trendlens-work/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    # Spark names local folders as file: URIs; only those and plain paths are made here,
+    # other file systems create folders on first write
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        os.makedirs(parsed.path, exist_ok=True)
     return path
