@@ -33,7 +33,7 @@ WINDOW_WORDS = 20
 _ROUNDS = 2
 _PHRASE = 3
 
-_BUCKET_BYTES = 1 << 25    # text whose entries meet in one group
+_BUCKET_BYTES = 1 << 24    # text whose entries meet in one group
 _CHUNK_WORDS = 2_000_000   # words whose entries are compared before they are sent
 
 # An entry asks whether its key occurs elsewhere, tells that it does, or is settled already.
@@ -102,7 +102,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], entries) -> Iterator[tuple[np.nda
     held: list[tuple[np.ndarray, ...]] = []
     words = 0
     for batch in batches:
-        for part in slices(batch.column("text")):
+        for part in slices(batch.column("row").field("text")):
             held.append(entries(batch, part))
             words += len(part.starts)
             if words >= _CHUNK_WORDS:
@@ -274,8 +274,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     if window < WINDOW_WORDS:
         raise ValueError(f"a window takes at least {WINDOW_WORDS} words")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(32, size // _BUCKET_BYTES)
-    texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc"), "text")
+    buckets = max(64, size // _BUCKET_BYTES)
+    texts = docs.filter(F.col("doc_id").isNotNull()).select(
+        F.struct("text").alias("row"), F.col("doc_id").cast("long").alias("doc"))
 
     def judged(sent: DataFrame, judge) -> DataFrame:
         answers = sent.groupBy("bucket").applyInArrow(judge, _FOUND)
@@ -283,8 +284,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     phrases = judged(texts.mapInArrow(_phrase_sender(buckets), _SENT), _shared_phrases)
     rows = packed(docs)
-    key = F.col("row.doc_id").cast("long") == F.col("doc")
-    around = rows.join(phrases, key).select("doc", F.col("row.text").alias("text"), "found")
+    # both joins take the same rows by the same key, so that Spark moves the texts only once
+    key = F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc"))
+    around = rows.join(phrases, key).select("row", "doc", "found")
     windows = judged(around.mapInArrow(_window_sender(buckets, window), _SENT), _repeated_windows)
     both = rows.join(windows, key, "left").select("row", "found")
     cleaned = map_batches(both, _remover(window),
