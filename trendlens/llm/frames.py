@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.session import checkpoint_root
+from trendlens.session import work_dir
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,10 +16,19 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute once and keep the rows in the shared checkpoint folder, where they
-    outlive any executor.  For small intermediate results that several steps read."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Compute once and keep the rows as a table in the shared checkpoint folder, where
+    they outlive any executor.  For intermediate results that several steps read."""
+    return saved_with(df)[0]
+
+
+def saved_with(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Like ``saved``, and give aggregates of the rows, taken while they are written."""
+    path = f"{work_dir(df.sparkSession, 'corpus')}/rows"
+    observation = Observation()
+    if figures:
+        df = df.observe(observation, *(value.alias(name) for name, value in figures.items()))
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get if figures else {}
 
 
 def sha256_of(text: Column) -> Column:

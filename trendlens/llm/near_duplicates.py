@@ -15,13 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from trendlens.llm.frames import map_batches, read_documents, saved, spread_hot_keys
+from trendlens.llm.frames import map_batches, read_documents, saved, saved_with, spread_hot_keys
 from trendlens.llm.words import mix, phrase_hashes, slices, whole_phrases
-from trendlens.session import work_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
@@ -122,14 +120,13 @@ def _compare(percent: int):
     return run
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``, sizes ``na`` and ``nb``) that are similar enough.
+def _confirm(pairs: DataFrame, shingles: int, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) that are similar enough; ``shingles`` is their total size.
 
     Pairs meet by ``b``, the pivot, spread over 64 parts by ``a``: a pivot with very
     many partners is copied a few times rather than compared in one task.
     """
-    size = pairs.agg(F.sum(F.col("na") + F.col("nb"))).first()[0] or 0
-    groups = max(24, int(size) // _GROUP_SHINGLES)
+    groups = max(24, shingles // _GROUP_SHINGLES)
     placed = pairs.withColumn("group", F.pmod(F.xxhash64("b", F.pmod(F.xxhash64("a"), F.lit(64))), F.lit(groups)))
     needed = placed.select("group", F.explode(F.array(
         F.struct(F.col("a").alias("set"), F.col("b").alias("partner")),
@@ -145,17 +142,17 @@ def connect(links: DataFrame) -> DataFrame:
     Each round gives a node the smallest label among its neighbours, then that label's
     own label, so long chains shorten quickly.
     """
-    both = saved(links.select(F.col("a").alias("node"), F.col("b").alias("near")).union(
-        links.select(F.col("b").alias("node"), F.col("a").alias("near"))).distinct())
+    both = links.select(F.col("a").alias("node"), F.col("b").alias("near")).union(
+        links.select(F.col("b").alias("node"), F.col("a").alias("near")))
     labels = saved(both.groupBy("node").agg(F.min("near").alias("near")).select("node", F.least("node", "near").alias("label")))
-    while True:
+    changed = 1
+    while changed:
         seen = both.join(labels.select(F.col("node").alias("near"), "label"), "near").groupBy("node").agg(F.min("label").alias("least"))
         lower = labels.join(seen, "node").select("node", F.col("label").alias("old"), F.least("label", "least").alias("via"))
-        jumped = saved(lower.join(labels.select(F.col("node").alias("via"), "label"), "via").select(
-            "node", F.least("via", "label").alias("label"), "old"))
-        labels = jumped.select("node", "label")
-        if jumped.filter("label != old").isEmpty():
-            return labels
+        jumped, figures = saved_with(lower.join(labels.select(F.col("node").alias("via"), "label"), "via").select(
+            "node", F.least("via", "label").alias("label"), "old"), changed=F.count_if(F.col("label") != F.col("old")))
+        labels, changed = jumped.select("node", "label"), figures["changed"]
+    return labels
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
@@ -173,11 +170,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     signed = saved(map_batches(docs.select("doc_id", "text"), _sign,
                                f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set long, bands array<long>"))
     linkable = signed.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = saved(linkable.groupBy("set").agg(
+    classes, figures = saved_with(linkable.groupBy("set").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.count("*").alias("members"),
-        F.first("bands").alias("bands")))
+        F.first("bands").alias("bands")), rows=F.count("*"))
     entries = classes.select("set", "n", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("set").alias("pivot")).filter("size > 1")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct("set", "n")).alias("least")).filter(
+        "size > 1").select("bucket", "size", F.col("least.set").alias("pivot"), F.col("least.n").alias("pivot_n"))
     # pivots are the smallest names, the same in every band, so that a group's members mostly meet one
     members = saved(entries.join(shared, "bucket"))
     labels = _link_members(docs, classes, members, percent)
@@ -186,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
         "label", F.coalesce("label", "set"))
     lowest = known.groupBy("label").agg(F.min("first_id").alias("component_id"))
     groups = saved(known.join(lowest, "label").select("set", "members", "component_id"))
-    rows, keys = spread_hot_keys(signed.drop("bands"), groups, ["set"], "members", F.col("doc_id"), max(1, classes.count()))
+    rows, keys = spread_hot_keys(signed.drop("bands"), groups, ["set"], "members", F.col("doc_id"), figures["rows"])
     linked = rows.join(keys, ["set", "salt"], "left")
     own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
     return linked.select("doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"))
@@ -194,48 +192,58 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
 
 def _link_members(docs: DataFrame, classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Labels of the connected classes, from comparisons within the shared buckets."""
-    spark = docs.sparkSession
     involved = classes.join(members.select("set").distinct(), "set").select("set", F.col("first_id").alias("doc_id"))
-    folder = work_dir(spark, "near-duplicates")
-    involved.join(docs.select("doc_id", "text"), "doc_id").select("set", "text").write.parquet(f"{folder}/texts")
-    texts = spark.read.schema("set long, text string").parquet(f"{folder}/texts")
+    texts = saved(involved.join(docs.select("doc_id", "text"), "doc_id").select("set", "text"))
 
-    def similar_sizes(a: str, b: str):
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    def chosen(pairs: DataFrame) -> tuple[DataFrame, dict]:
+        """Pairs whose sizes allow the similarity, with their number and total size."""
+        near = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent
+        return saved_with(pairs.filter(near), rows=F.count("*"), shingles=F.coalesce(F.sum(F.col("na") + F.col("nb")), F.lit(0)))
 
-    sizes = classes.select(F.col("set").alias("b"), F.col("n").alias("nb"))
     # first, every class with the pivot that it meets in most bands
-    met = members.filter("set != pivot").groupBy("set", "n", "pivot").count().groupBy("set", "n").agg(
-        F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("b"))
-    pairs = saved(met.join(sizes, "b").select(F.col("set").alias("a"), "b", F.col("n").alias("na"), "nb").filter(similar_sizes("na", "nb")))
-    tested = pairs
-    links = saved(_confirm(pairs, texts, percent))
-    labels = connect(links)
-    pivots_each = 1
+    met = members.filter("set != pivot").groupBy(F.col("set").alias("a"), F.col("n").alias("na"), "pivot", "pivot_n").count()
+    pairs, figures = chosen(met.groupBy("a", "na").agg(
+        F.max_by(F.struct(F.col("pivot").alias("b"), F.col("pivot_n").alias("nb")), F.struct("count", -F.col("pivot"))).alias("p")
+    ).select("a", "na", "p.b", "p.nb"))
+    labels = connect(saved(_confirm(pairs, figures["shingles"], texts, percent)))
+
+    # then the pairs of each bucket that are still apart, pivot by pivot
+    done = 0
+    depths = [4 ** k for k in range(20)]
     while True:
         named = members.join(labels.withColumnRenamed("node", "set"), "set", "left").select(
             "bucket", "size", "set", "n", F.coalesce("label", "set").alias("label"))
-        open_buckets = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-        left = saved(named.join(open_buckets.select("bucket"), "bucket"))
-        largest = left.agg(F.max("size")).first()[0]
-        if largest is None:
+        apart = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+        left, figures = saved_with(
+            named.filter(F.col("size") > done).join(apart.select("bucket"), "bucket"), largest=F.max("size"), rows=F.count("*"),
+            **{f"depth{k}": F.sum(F.least(F.col("size"), F.lit(depth))) for k, depth in enumerate(depths)})
+        if not figures["rows"]:
             return labels
-        order = Window.partitionBy("bucket").orderBy("set")
-        pivots = left.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= pivots_each).select(
+        # as many pivots at once as cost 32 comparisons per member on average, but always more than before
+        depth = max([4 * done or 1, *(d for k, d in enumerate(depths) if figures[f"depth{k}"] <= 32 * figures["rows"])])
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("set"))
+        pivots = left.withColumn("rank", rank).filter(F.col("rank") <= depth).filter(F.col("rank") > done).select(
             "bucket", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("label").alias("other"))
-        pairs = saved(left.join(pivots, "bucket").filter((F.col("set") > F.col("b")) & (F.col("label") != F.col("other"))
-                                                         & similar_sizes("n", "nb"))
-                      .select(F.col("set").alias("a"), "b", F.col("n").alias("na"), "nb").distinct()
-                      .join(tested.select("a", "b"), ["a", "b"], "left_anti"))
-        if not pairs.isEmpty():
-            found = saved(_confirm(pairs, texts, percent))
-            tested = tested.union(pairs)
-            if not found.isEmpty():
-                links = links.union(found)
-                labels = connect(links)
-        if pivots_each >= largest:
-            return labels
-        pivots_each *= 4
+        pairs, figures = chosen(left.join(pivots, "bucket").filter(
+            (F.col("set") > F.col("b")) & (F.col("label") != F.col("other"))).select(
+            F.col("set").alias("a"), "b", F.col("n").alias("na"), "nb").distinct())
+        if figures["rows"]:
+            found, links = saved_with(_confirm(pairs, figures["shingles"], texts, percent), rows=F.count("*"))
+            if links["rows"]:
+                labels = _merged(labels, found)
+        done = depth
+
+
+def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """The labels after more links (``a``, ``b``) are known."""
+    ends = found
+    for end in ("a", "b"):
+        ends = ends.join(labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")), end, "left").withColumn(
+            f"label_{end}", F.coalesce(f"label_{end}", end))
+    joined = connect(ends.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+    nodes = labels.union(joined.select("node", F.col("node").alias("label"))).groupBy("node").agg(F.min("label").alias("label"))
+    return saved(nodes.join(joined.select(F.col("node").alias("label"), F.col("label").alias("lower")), "label", "left").select(
+        "node", F.coalesce("lower", "label").alias("label")))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
