@@ -2,27 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.frames import packed, read_documents, saved, sha256_of, spread_hot_keys, unpacked
+from trendlens.llm.frames import map_batches, packed, read_documents, saved, sha256_of, spread_hot_keys, unpacked
+from trendlens.llm.words import LOWER_ASCII
 
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
 
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+def line_hashes(text: str | None, min_chars: int) -> list[bytes | None]:
+    """Per line, 128 bits that stand for the line without white space at its ends and with
+    A-Z in lower case; null if that has under ``min_chars`` characters."""
+    keys = (line.strip(b" \t\n\x0b\x0c\r") for line in (text or "").encode().translate(LOWER_ASCII).split(b"\n"))
+    return [xxhash.xxh3_128_digest(key) if len(key) >= min_chars and len(key.decode()) >= min_chars else None for key in keys]
 
-def line_key(line: Column) -> Column:
-    """A line without white space at its ends, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(_WHITE_SPACE)), _UPPER, _UPPER.lower())
 
+def _lines(min_chars: int):
+    """One row per distinct line of every text."""
 
-def _line_hash(line: Column, min_chars: int) -> Column:
-    """96 bits that stand for a line's key; null for keys too short to be judged."""
-    key = line_key(line)
-    return F.when(F.length(key) >= min_chars, F.struct(F.xxhash64(key).alias("a"), F.hash(key).alias("b")))
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        owners, found = [], []
+        for i, text in enumerate(batch.column("text")):
+            lines = set(line_hashes(text.as_py(), min_chars)) - {None}
+            owners += [i] * len(lines)
+            found += lines
+        return pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(owners, pa.int64())), pa.array(found, pa.binary())],
+                                          ["doc", "line"])
+
+    return run
+
+
+def _rebuild(min_chars: int):
+    """The lines that stay, and how many there were and went."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts, sizes, dropped = [], [], []
+        row = batch.column("row")
+        for value, common in zip(row.field("text"), batch.column("common").to_pylist(), strict=True):
+            text = value.as_py()
+            lines = (text or "").split("\n")
+            sizes.append(len(lines))
+            if common:
+                gone = set(common)
+                lines = [x for x, key in zip(lines, line_hashes(text, min_chars), strict=True) if key not in gone]
+            dropped.append(sizes[-1] - len(lines))
+            texts.append("\n".join(lines) if dropped[-1] else text)
+        return pa.RecordBatch.from_arrays([row, pa.array(texts, pa.string()), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64())],
+                                          ["row", "kept", "lines", "dropped"])
+
+    return run
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -34,27 +66,16 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     dropped.  A null text counts as one empty line and stays null.  Rows that
     repeat a ``doc_id`` count as one document, and so do all rows without one.
     """
-    lines = docs.select(F.col("doc_id").alias("doc"), F.explode(F.array_distinct(
-        F.transform(F.split("text", "\n"), lambda x: _line_hash(x, min_chars)))).alias("line")
-    ).filter(F.col("line").isNotNull()).select("doc", "line.a", "line.b")
-    common = saved(lines.groupBy("a", "b").agg(F.count_distinct(F.struct("doc")).alias("n"))
-                   .filter(F.col("n") >= min_documents))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    lines = map_batches(docs.select(F.col("doc_id").alias("doc"), "text"), _lines(min_chars), f"doc {kind}, line binary")
+    common = saved(lines.groupBy("line").agg(F.count_distinct(F.struct("doc")).alias("n")).filter(F.col("n") >= min_documents))
     total = common.agg(F.sum("n")).first()[0] or 0
-    rows, keys = spread_hot_keys(lines, common, ["a", "b"], "n", F.col("doc"), total)
-    found = rows.join(keys, ["a", "b", "salt"]).groupBy("doc").agg(
-        F.collect_set(F.struct("a", "b")).alias("common_lines"))
-
-    text = F.col("row.text")
-    parts = F.split(text, "\n")
-    staying = F.filter(parts, lambda x: ~F.coalesce(
-        F.array_contains(F.col("common_lines"), _line_hash(x, min_chars)), F.lit(False)))
-    judged = packed(docs).join(found, F.col("row.doc_id").eqNullSafe(F.col("doc")), "left").withColumn(
-        "stay", F.when(F.col("common_lines").isNotNull() & text.isNotNull(), staying))
-    return unpacked(
-        judged, docs.columns,
-        text=F.coalesce(F.array_join("stay", "\n"), text),
-        n_lines=F.when(text.isNull(), F.lit(1)).otherwise(F.size(parts)).cast("long"),
-        n_dropped=F.when(F.col("stay").isNull(), F.lit(0)).otherwise(F.size(parts) - F.size("stay")).cast("long"))
+    found, keys = spread_hot_keys(lines, common, ["line"], "n", F.col("doc"), total)
+    found = found.join(keys, ["line", "salt"]).groupBy("doc").agg(F.collect_set("line").alias("common"))
+    rows = packed(docs)
+    both = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("doc")), "left").select("row", "common")
+    rebuilt = map_batches(both, _rebuild(min_chars), f"row {rows.schema[0].dataType.simpleString()}, kept string, lines long, dropped long")
+    return unpacked(rebuilt, docs.columns, text=F.col("kept"), n_lines=F.col("lines"), n_dropped=F.col("dropped"))
 
 
 def common_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
