@@ -68,12 +68,12 @@ def spread_hot_keys(rows: DataFrame, keys: DataFrame, key: list[str], count: str
     """Prepare a join of ``rows`` with ``keys`` in which no key meets all its rows in one task.
 
     ``keys`` has one row per key with the number of its rows in ``count``.  Keys
-    that hold over 1/20,000 of the ``total`` rows are hot; there are at most
-    20,000 of them, so the list can be broadcast.  Their rows are spread over
+    that hold over 1/1,000 of the ``total`` rows are hot; there are at most
+    1,000 of them, so the list can be broadcast.  Their rows are spread over
     ``salts`` parts and the key is repeated for each part.  Join on
     ``[*key, "salt"]``.
     """
-    hot = F.col(count) * 20_000 > F.lit(total)
+    hot = F.col(count) * 1_000 > F.lit(total)
     listed = F.broadcast(keys.filter(hot).select(*key, F.lit(True).alias("is_hot")))
     spread = rows.join(listed, key, "left").withColumn(
         "salt", F.when(F.col("is_hot"), F.pmod(F.xxhash64(row_salt), F.lit(salts)).cast("int")).otherwise(F.lit(0)))
