@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import series_rows, snapshot_rows
 from oracle import as_multiset
-from trendlens.functions.text import BAND_FLAT, NO_MOVERS_NOTICE, REPORT_ICON, iso_utc
+from trendlens.functions.text import iso_utc
 from trendlens.plans import dashboard, ingest, movers, store
 from trendlens.sources.schemas import CATEGORY_RULES, SNAPSHOT_COLUMNS
 from trendlens.sources.tables import read_rules, read_snapshots, read_store
@@ -18,62 +18,34 @@ from trendlens.sources.tables import read_rules, read_snapshots, read_store
 UTC = dt.timezone.utc
 
 
-def _band(g):
-    if g >= 50:
-        return "\U0001F680"
-    if g >= 20:
-        return "\U0001F525"
-    if g >= 5:
-        return "\U0001F4C8"
-    if g >= -5:
-        return BAND_FLAT
-    return "\U0001F4C9"
+# invented movers exercising every trend symbol, grouping, padding, signs and name cleaning
+MOVERS = [("c", 1, 1, "a*b_c", 950, 900, 0.0), ("c", 2, 2, "\U0001F600" * 45, 1234567, 1000, -5.1),
+          ("c", 3, 3, "__x**", 12, 600, 50.0), ("c", 4, 4, "Fire", 1000, 800, 20.0), ("c", 5, 5, "Up", 12345, 11000, 5.0)]
+ENTRIES = {
+    1: "➡️ *ab c*\n   `   950` players (+0.0%)",
+    2: "📉 *" + "😀" * 40 + "*\n   `1,234,567` players (-5.1%)",
+    3: "🚀 *  x*\n   `    12` players (+50.0%)",
+    4: "🔥 *Fire*\n   ` 1,000` players (+20.0%)",
+    5: "📈 *Up*\n   `12,345` players (+5.0%)",
+}
 
 
-def _entry(name, current, growth):
-    clean = name.replace("*", "").replace("_", " ")[:40]
-    return f"{_band(growth)} *{clean}*\n   `{current:>6,}` jugadores ({growth:+.1f}%)"
+def _movers(spark):
+    return spark.createDataFrame(MOVERS, "category string, rank int, place_id long, name string, current long, "
+                                         "old long, growth double")
 
 
-def test_entries_match_python_rendering(spark, sf_dir):
-    snaps = read_snapshots(spark, sf_dir)
-    top = movers.top_movers(snaps, movers.latest_ts(snaps), 24)
-    expected = {(r["category"], r["rank"]): _entry(r["name"], r["current"], r["growth"]) for r in top.collect()}
-    got = {(r["category"], r["rank"]): r["entry"] for r in movers.mover_entries(top).collect()}
-    assert got == expected and got
-
-
-def test_entry_edge_cases(spark):
-    # invented movers exercising grouping, padding, signs and name cleaning
-    rows = [("c", 1, 1, "a*b_c", 950, 900, 0.0), ("c", 2, 2, "\U0001F600" * 45, 1234567, 1000, -5.1),
-            ("c", 3, 3, "__x**", 12, 600, 50.0)]
-    df = spark.createDataFrame(rows, "category string, rank int, place_id long, name string, current long, "
-                                     "old long, growth double")
-    got = {r["rank"]: (r["safe_name"], r["entry"]) for r in movers.mover_entries(df).collect()}
-    for _, rank, _, name, current, _, growth in rows:
-        assert got[rank][1] == _entry(name, current, growth)
-    assert got[1][0] == "ab c" and got[2][0] == "\U0001F600" * 40 and "`   950`" in got[1][1]
-    assert "(+0.0%)" in got[1][1] and "1,234,567" in got[2][1]
-
-
-def test_reports_cover_every_category(spark, sf_dir):
-    snaps = read_snapshots(spark, sf_dir)
-    rules = read_rules(spark, sf_dir)
-    top = movers.top_movers(snaps, movers.latest_ts(snaps), 24)
-    reports = {r["category"]: r for r in movers.mover_report(movers.mover_entries(top), rules).collect()}
-    labels = {r["category"]: r["label"] for r in rules.collect()}
-    assert set(reports) == set(labels)
-    by_cat = {}
-    for r in top.orderBy("rank").collect():
-        by_cat.setdefault(r["category"], []).append(_entry(r["name"], r["current"], r["growth"]))
-    for cat, label in labels.items():
-        title = f"{label} — Top movers (últimas 24h)"
-        if cat in by_cat:
-            expected = "\n".join([f"{REPORT_ICON} *{title}*", ""] + by_cat[cat])
-        else:
-            expected = f"*{title}*\n\n{NO_MOVERS_NOTICE}"
-        assert reports[cat]["message"] == expected
-        assert reports[cat]["movers"] == len(by_cat.get(cat, []))
+def test_entries_are_rendered_as_written_out_here(spark):
+    assert {r["rank"]: r["entry"] for r in movers.mover_entries(_movers(spark)).collect()} == ENTRIES
+
+
+def test_reports_cover_every_category(spark):
+    rules = spark.createDataFrame([("c", "Cars", None, ["car"]), ("d", "Dogs", None, ["dog"])], CATEGORY_RULES)
+    reports = {r["category"]: r for r in movers.mover_report(movers.mover_entries(_movers(spark)), rules).collect()}
+    assert reports["c"]["message"] == "\n".join(["🎮 *Cars — Top movers (since yesterday)*", "", *(ENTRIES[i] for i in range(1, 6))])
+    assert reports["d"]["message"] == ("*Dogs — Top movers (since yesterday)*\n\n"
+                                       "No movers to report: no game has two samples in this period.")
+    assert (reports["c"]["movers"], reports["d"]["movers"]) == (5, 0)
 
 
 def test_iso_utc_omits_a_zero_fraction(spark):

@@ -18,10 +18,10 @@ BAND_THRESHOLDS = [(50, BAND_ROCKET), (20, BAND_FIRE), (5, BAND_UP), (-5, BAND_F
 # after each count, the period phrases and the notice sent when a category has
 # no movers yet.
 REPORT_ICON = "\U0001F3AE"
-DEFAULT_UNIT = "jugadores"
-DAILY_SPAN = "últimas 24h"
-WEEKLY_SPAN = "últimos 7 días"
-NO_MOVERS_NOTICE = "Sin datos suficientes todavía. Necesitas al menos 2 snapshots."
+DEFAULT_UNIT = "players"
+DAILY_SPAN = "since yesterday"
+WEEKLY_SPAN = "past week"
+NO_MOVERS_NOTICE = "No movers to report: no game has two samples in this period."
 TITLE_TEMPLATE = "{label} — Top movers ({span})"
 
 # Page of a game: this prefix followed by the decimal place id.

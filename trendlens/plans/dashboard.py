@@ -189,14 +189,11 @@ def category_totals(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     per = (rules.select("category", "label")
            .join(category_game_counts(snapshots), "category", "left")
            .select("category", "label", F.coalesce("total_games", F.lit(0)).cast("long").alias("total_games")))
-    rolled = per.rollup("category").agg(F.first("label").alias("label"),
-                                        F.sum("total_games").alias("total_games"),
-                                        F.grouping_id().alias("_g"))
-    return rolled.select(
-        "category",
-        F.when(F.col("_g") == 0, F.col("label")).alias("label"),
-        F.coalesce(F.col("total_games"), F.lit(0)).cast("long").alias("total_games"),
-    )
+    # the total starts from a row of its own, so that it is there without any rule
+    start = per.sparkSession.createDataFrame([(None, None, 0)], per.schema)
+    total = F.struct(F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("label"), "total_games")
+    counted = per.select(F.explode(F.array(F.struct("category", "label", "total_games"), total)).alias("t")).select("t.*")
+    return counted.union(start).groupBy("category", "label").agg(F.sum("total_games").alias("total_games"))
 
 
 def _card_order(cards: DataFrame) -> DataFrame:

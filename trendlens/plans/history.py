@@ -195,15 +195,19 @@ def new_game_cohorts(snapshots: DataFrame) -> DataFrame:
 
 def emerging_games(snapshots: DataFrame, low: int = 5000, high: int = 10000, days: int = 3) -> DataFrame:
     """Games that rose from under ``low`` to over ``high`` within ``days``: the earliest breakout."""
-    x = with_prior(snapshots.select(*KEY, "ts", "run_id", "name", "player_count"), ["player_count"],
-                   cond=F.col("player_count") < low, name="low")
+    # samples of one time are taken together: a low sample must lie at an earlier time
+    count = F.col("player_count")
+    times = snapshots.groupBy(*KEY, "ts").agg(
+        F.max(F.when(count < low, F.struct("run_id", "player_count"))).alias("below"),
+        F.min(F.when(count > high, F.struct("run_id", "name", "player_count"))).alias("above"))
+    x = with_prior(times.withColumn("run_id", F.lit(0).cast("long")), ["below"],
+                   cond=F.col("below").isNotNull(), name="low", dedupe=False)
     window_start = F.unix_micros("ts") - F.lit(days * MICROS_PER_DAY)
-    hits = x.filter((F.col("player_count") > high) & F.col("low").isNotNull()
-                    & (F.unix_micros("low.ts") >= window_start) & (F.col("low.ts") < F.col("ts")))
-    first = hits.groupBy(*KEY).agg(F.min(F.struct("ts", "run_id", "name", "player_count", "low")).alias("b"))
-    return first.select(*KEY, F.col("b.name").alias("name"), F.col("b.low.ts").alias("low_ts"),
-                        F.col("b.low.player_count").alias("low_players"),
-                        F.col("b.ts").alias("breakout_ts"), F.col("b.player_count").alias("breakout_players"))
+    hits = x.filter(F.col("above").isNotNull() & (F.unix_micros("low.ts") >= window_start))
+    first = hits.groupBy(*KEY).agg(F.min(F.struct("ts", "above", "low")).alias("b"))
+    return first.select(*KEY, F.col("b.above.name").alias("name"), F.col("b.low.ts").alias("low_ts"),
+                        F.col("b.low.below.player_count").alias("low_players"),
+                        F.col("b.ts").alias("breakout_ts"), F.col("b.above.player_count").alias("breakout_players"))
 
 
 def compare_to_reference_game(snapshots: DataFrame, category: str, ref_place_id: int) -> DataFrame:

@@ -170,7 +170,7 @@ def ingest_funnel(docs: DataFrame, entries: DataFrame, classified: DataFrame,
     ``tagged`` every candidate rank with ``attach_sources`` columns.  Every run
     appears with every configured category, zeros included.
     """
-    runs = docs.select("run_id", F.coalesce(F.size("games"), F.lit(0)).cast("long").alias("listed"))
+    runs = docs.select("run_id", F.greatest(F.size("games"), F.lit(0)).cast("long").alias("listed"))
     grid = explode_categories(runs, categories)
     valid = (entries.filter(F.col("reason").isNull()).groupBy("run_id")
              .agg(F.count(F.lit(1)).alias("valid")))

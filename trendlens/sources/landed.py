@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendlens.sources import schemas
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_STRICT = {"allowSingleQuotes": "false"}
 
 # Reasons a listing document or entry is set aside, in the order they are tested.
 DOC_INVALID_JSON = "invalid_json"
@@ -31,25 +31,37 @@ def distinct_listing_docs(listing_docs: DataFrame) -> DataFrame:
     return listing_docs.dropDuplicates(["run_id"])
 
 
+def one_json_value(body: Column, ddl: str) -> Column:
+    """``body`` read with the schema ``ddl`` if it is exactly one JSON value of that shape, else null.
+
+    Spark's reader stops after the first value, so the body is read as the only element
+    of an array; text that closes the array early breaks the object it is also put into.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{ddl}>", _STRICT)
+    whole = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "_none string, _corrupt_record string",
+                        {**_STRICT, "columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.when((F.size(listed) == 1) & whole["_corrupt_record"].isNull(), F.get(listed, F.lit(0)))
+
+
 def parse_listing_docs(listing_docs: DataFrame) -> DataFrame:
     """Parse each run's document once: status ('ok', 'no_games', 'invalid_json') and its games map.
 
     The games object is read as ``map<string,string>``: Spark keeps the members in
     source order (and keeps repeated keys), and each value is the compact JSON text
     of the entry, which the entry parser reads in a second, per-entry step.  A
-    document whose whole text fails to parse is checked once more to tell invalid
-    JSON from a valid document whose ``games`` member is not an object.
+    document that does not read as an object is checked once more to tell invalid
+    JSON from another valid value.
     """
     docs = distinct_listing_docs(listing_docs)
-    parsed = F.from_json("body", schemas.LISTING_BODY_DDL, _JSON_OPTS)
-    out = docs.select("run_id", "started_at", "body", parsed.alias("_p"))
-    status = (F.when(F.col("_p._corrupt_record").isNotNull(),
-                     F.when(F.try_parse_json("body").isNull(), F.lit(DOC_INVALID_JSON))
-                      .otherwise(F.lit(DOC_NO_GAMES)))
-               .when(F.col("_p.games").isNull(), F.lit(DOC_NO_GAMES))
-               .otherwise(F.lit("ok")))
-    return out.select("run_id", "started_at", status.alias("status"),
-                      F.when(status == "ok", F.col("_p.games")).alias("games"))
+    out = docs.select("run_id", "started_at", "body", one_json_value(F.col("body"), schemas.LISTING_BODY_DDL).alias("_p"))
+    status = (F.when(F.col("_p.games").isNotNull(), F.lit("ok"))
+               .when(F.col("_p").isNotNull() | one_json_value(F.col("body"), "string").isNotNull(), F.lit(DOC_NO_GAMES))
+               .otherwise(F.lit(DOC_INVALID_JSON)))
+    # a string that holds an array reads like an array; such documents are read by type
+    typed = one_json_value(F.col("body"), "struct<games:map<string,variant>>")["games"]
+    by_type = F.transform_values(typed, lambda _, v: F.when(F.schema_of_variant(v) != "STRING", F.to_json(v)))
+    games = F.when(F.col("body").rlike(r':\s*"\s*\['), by_type).otherwise(F.col("_p.games"))
+    return out.select("run_id", "started_at", status.alias("status"), F.when(status == "ok", games).alias("games"))
 
 
 def listing_entries(parsed_docs: DataFrame) -> DataFrame:
@@ -72,7 +84,7 @@ def listing_entries(parsed_docs: DataFrame) -> DataFrame:
         F.when(digits != "", digits.try_cast("long")).alias("place_id"),
     )
     players_text = F.get(F.col("slots"), 1)
-    players = F.when(players_text.rlike(r"^-?[0-9]+$"), players_text.try_cast("long"))
+    players = F.when(players_text.rlike(r"\A-?[0-9]+\z"), players_text.try_cast("long"))
     reason = (F.when(F.col("place_id").isNull(), F.lit("bad_key"))
                .when(F.col("raw").isNull() | F.col("slots").isNull(), F.lit("not_array"))
                .when(F.size("slots") < 2, F.lit("short"))
@@ -112,7 +124,7 @@ def listing_quarantine(listing_docs: DataFrame) -> DataFrame:
 
 def usable_universe(status: Column, body: Column) -> Column:
     """The universe id of a lookup response if it is usable (200, integer id > 0), else null."""
-    uid = F.from_json(body, schemas.UNIVERSE_BODY_DDL)["universeId"]
+    uid = one_json_value(body, schemas.UNIVERSE_BODY_DDL)["universeId"]
     return F.when((status == 200) & (uid > 0), uid)
 
 
@@ -140,8 +152,8 @@ def detail_records(detail_responses: DataFrame) -> DataFrame:
     record by record, so one bad record does not discard the rest of its batch.
     """
     ok = detail_responses.filter(F.col("status") == 200)
-    typed = F.from_json("body", schemas.DETAIL_TYPED_DDL)["data"]
-    one_by_one = F.transform(F.from_json("body", schemas.DETAIL_BODY_DDL)["data"],
+    typed = one_json_value(F.col("body"), schemas.DETAIL_TYPED_DDL)["data"]
+    one_by_one = F.transform(one_json_value(F.col("body"), schemas.DETAIL_BODY_DDL)["data"],
                              lambda raw: F.from_json(raw, schemas.DETAIL_RECORD_DDL))
     exploded = ok.select("run_id", "batch", F.posexplode(F.coalesce(typed, one_by_one)).alias("pos", "r"))
     return (exploded.filter(F.col("r.id").isNotNull())

@@ -67,10 +67,10 @@ INGESTED_COLUMNS = ["run_id", "category", "place_id", "universe_id", "name",
                     "down_votes", "ts"]
 
 # JSON shapes of the landed payloads.
-LISTING_BODY_DDL = "games map<string,string>, _corrupt_record string"
-UNIVERSE_BODY_DDL = "universeId bigint"
-DETAIL_BODY_DDL = "data array<string>"
+LISTING_BODY_DDL = "struct<games:map<string,string>>"
+UNIVERSE_BODY_DDL = "struct<universeId:bigint>"
+DETAIL_BODY_DDL = "struct<data:array<string>>"
 DETAIL_RECORD_DDL = ("id bigint, rootPlaceId bigint, name string, playing bigint, "
                      "visits bigint, favoritedCount bigint")
-DETAIL_TYPED_DDL = ("data array<struct<id:bigint, rootPlaceId:bigint, name:string, playing:bigint, "
-                    "visits:bigint, favoritedCount:bigint>>")
+DETAIL_TYPED_DDL = ("struct<data:array<struct<id:bigint, rootPlaceId:bigint, name:string, playing:bigint, "
+                    "visits:bigint, favoritedCount:bigint>>>")

@@ -18,9 +18,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, tables_dir: str, categories=None) -> DataFrame:
-    """The snapshot table, optionally restricted to some categories (pruned at the scan)."""
-    df = read_table(spark, tables_dir, "game_snapshots")
-    return df if categories is None else df.filter(F.col("category").isin(list(categories)))
+    """The snapshot table, optionally restricted to some categories (pruned at the scan).
+    It is empty before the first collection."""
+    return read_store(spark, table_path(tables_dir, "game_snapshots"), categories)
 
 
 def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
