@@ -13,7 +13,7 @@ from oracle import as_multiset
 from trendlens.functions.text import iso_utc
 from trendlens.plans import dashboard, ingest, movers, store
 from trendlens.sources.schemas import CATEGORY_RULES, SNAPSHOT_COLUMNS
-from trendlens.sources.tables import read_rules, read_snapshots, read_store
+from trendlens.sources.tables import publish, published, read_rules, read_snapshots, read_store
 
 UTC = dt.timezone.utc
 
@@ -63,7 +63,7 @@ def test_dashboard_export_keeps_nulls_and_orders_cards(spark, sf_dir):
     cards = dashboard.game_cards(snaps)
     out = tempfile.mkdtemp(prefix="export-")
     target = dashboard.write_dashboard(cards, rules, out, dt.datetime(2026, 5, 5, tzinfo=UTC))
-    pointer = json.loads(open(glob.glob(f"{out}/_current/*.txt")[0]).read())
+    pointer = published(spark, out)
     assert pointer["export_id"] in target and pointer["updated_at"] == "2026-05-05T00:00:00+00:00"
     lines = [json.loads(line) for f in glob.glob(f"{target}/cards/*/*.json") for line in open(f)]
     assert len(lines) == cards.count()
@@ -142,3 +142,12 @@ def test_category_id_lists_are_assembled_from_ordered_chunks(spark, sf_dir):
         want = [p for _, p in sorted(expected.get(cat, []))]
         assert (n, ids) == (len(want), want)
     cards.unpersist()
+
+
+def test_the_previous_version_stays_until_the_next_is_published(spark, tmp_path):
+    path = str(tmp_path / "result")
+    assert published(spark, path) is None
+    for version in ("a", "b"):
+        publish(spark, path, {"version": version})
+    (tmp_path / "result" / "_current" / "_temporary").mkdir()   # what a writer leaves that stops midway
+    assert published(spark, path)["version"] == "b"

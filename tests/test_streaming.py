@@ -94,10 +94,10 @@ def test_ingest_stream_equals_batch_ingest(spark, sf_dir):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     half = max(1, len(paths) // 2)
     _stage(paths, landing, half)
-    ingest_stream(spark, landing, lookups, details, rules, out, ckpt, max_files_per_trigger=1)
+    ingest_stream(spark, landing, lambda: lookups, lambda: details, rules, out, ckpt, max_files_per_trigger=1)
     _stage(paths, landing, len(paths))
     pq.write_table(pq.read_table(paths[0]), os.path.join(landing, "doc-999-relanded.parquet"))
-    _, stream_paths = ingest_stream(spark, landing, lookups, details, rules, out, ckpt, max_files_per_trigger=3)
+    _, stream_paths = ingest_stream(spark, landing, lambda: lookups, lambda: details, rules, out, ckpt, max_files_per_trigger=3)
 
     batch = ingest.LandedRuns(read_table(spark, sf_dir, "listing_docs"), lookups, details, rules, persist=False)
     e = as_multiset(batch.snapshots().collect(), INGESTED_COLUMNS)

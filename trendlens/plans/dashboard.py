@@ -12,7 +12,6 @@ over each game's tail, so no self-join or per-game query is needed.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +23,7 @@ from trendlens.functions.timeutil import from_micros, ts_literal
 from trendlens.operators.ranking import rank_within
 from trendlens.operators.series import SERIES_KEY, latest_rows, series_tail
 from trendlens.sources.schemas import SNAPSHOT_COLUMNS
-from trendlens.sources.tables import read_rules, read_snapshots
+from trendlens.sources.tables import publish, read_rules, read_snapshots
 
 HISTORY_SAMPLES = 60
 KEY = list(SERIES_KEY)
@@ -254,9 +253,7 @@ def write_dashboard(cards: DataFrame, rules: DataFrame, path: str,
     (_json_ready(ranked).repartitionByRange("category", "rank").sortWithinPartitions("category", "rank")
      .write.mode("errorifexists").option("ignoreNullFields", False)
      .partitionBy("category").json(f"{target}/cards"))
-    pointer = json.dumps({"export_id": export_id, "updated_at": stamp})
-    spark.createDataFrame([(pointer,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{path.rstrip('/')}/_current")
+    publish(spark, path, {"export_id": export_id, "updated_at": stamp})
     return target
 
 

@@ -8,7 +8,6 @@ games whose current name no longer matches their category's rule).
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ from trendlens.operators.series import SERIES_KEY, latest_rows
 from trendlens.session import work_dir
 from trendlens.sources.rules import rules_fit_broadcast, rules_table
 from trendlens.sources.schemas import GAME_SNAPSHOTS, SNAPSHOT_COLUMNS
-from trendlens.sources.tables import read_rules, read_snapshots
+from trendlens.sources.tables import publish, published, read_rules, read_snapshots
 
 KEY = list(SERIES_KEY)
 
@@ -62,23 +61,16 @@ def compact_snapshot_store(snapshots: DataFrame, path: str) -> str:
     (rows.repartitionByRange("category", "day", "place_id", "run_id")
      .sortWithinPartitions("category", "day", "place_id", "ts")
      .write.mode("errorifexists").partitionBy("category", "day").parquet(target))
-    spark.createDataFrame([(json.dumps({"store": target}),)], "value string").coalesce(1).write.mode(
-        "overwrite").text(f"{path.rstrip('/')}/_current")
+    publish(spark, path, {"store": target})
     return target
 
 
 def read_compacted_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the current compacted store; an absent store is an empty table with the declared schema."""
-    try:
-        pointer = spark.read.text(f"{path.rstrip('/')}/_current").first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            pointer = None
-        else:
-            raise
-    if pointer is None:
+    entry = published(spark, path)
+    if entry is None:
         return spark.createDataFrame([], GAME_SNAPSHOTS)
-    target = json.loads(pointer["value"])["store"]
+    target = entry["store"]
     return spark.read.schema(GAME_SNAPSHOTS).parquet(target).select(*SNAPSHOT_COLUMNS)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,26 @@ def read_store(spark: SparkSession, path: str, categories=None) -> DataFrame:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return spark.createDataFrame([], schemas.GAME_SNAPSHOTS)
         raise
+
+
+def publish(spark: SparkSession, path: str, entry: dict) -> None:
+    """Make ``entry`` the current version of the result under ``path``.
+
+    Versions are numbered and only ever added to ``path/_current``.  The one before
+    stays readable until the new entry is complete, also if the writer stops midway.
+    """
+    number = ((published(spark, path) or {}).get("number") or 0) + 1
+    spark.createDataFrame([(json.dumps({"number": number, **entry}),)], "value string").coalesce(1).write.mode(
+        "append").text(f"{path.rstrip('/')}/_current")
+
+
+def published(spark: SparkSession, path: str) -> dict | None:
+    """The entry of the newest complete version under ``path``; None before the first."""
+    number = F.get_json_object("value", "$.number").cast("long")
+    try:
+        newest = spark.read.text(f"{path.rstrip('/')}/_current").agg(F.max_by("value", number)).first()[0]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return None if newest is None else json.loads(newest)

@@ -3,7 +3,6 @@ versioned result tables."""
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 
@@ -11,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlens.sources.tables import publish, published
+
 STORE_BUCKETS = 64
 ROWS_PER_WRITE_TASK = 4_000_000
 
@@ -108,13 +109,8 @@ class VersionedTable:
         self.spark, self.path = spark, path.rstrip("/")
 
     def current(self) -> str | None:
-        try:
-            row = self.spark.read.text(f"{self.path}/_current").first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        return None if row is None else json.loads(row["value"])["version"]
+        entry = published(self.spark, self.path)
+        return None if entry is None else entry["version"]
 
     def read(self, schema: T.StructType) -> DataFrame:
         version = self.current()
@@ -125,6 +121,5 @@ class VersionedTable:
     def replace(self, df: DataFrame) -> str:
         version = f"{self.path}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
-        (self.spark.createDataFrame([(json.dumps({"version": version}),)], "value string")
-         .coalesce(1).write.mode("overwrite").text(f"{self.path}/_current"))
+        publish(self.spark, self.path, {"version": version})
         return version

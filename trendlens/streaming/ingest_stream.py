@@ -11,6 +11,8 @@ replayed batch or a restart leaves exactly the batch-ingest result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.plans.ingest import (FUNNEL_COLUMNS, LandedRuns, append_snapshots, write_funnel,
@@ -21,19 +23,23 @@ from trendlens.sources.tables import read_store, table_path
 from trendlens.streaming.common import read_stream, run_stream
 
 
-def ingest_stream(spark: SparkSession, listing_path: str, universe_responses: DataFrame,
-                  detail_responses: DataFrame, rules: DataFrame, out_dir: str, checkpoint: str,
+def ingest_stream(spark: SparkSession, listing_path: str, universe_responses: Callable[[], DataFrame],
+                  detail_responses: Callable[[], DataFrame], rules: DataFrame, out_dir: str, checkpoint: str,
                   categories=None, max_files_per_trigger: int | None = None,
                   available_now: bool = True):
-    """Start the incremental ingest; outputs go to ``out_dir/{store,funnel,listing_quarantine}``."""
+    """Start the incremental ingest; outputs go to ``out_dir/{store,funnel,listing_quarantine}``.
+
+    The response tables are opened by their functions for every batch, since a
+    DataFrame keeps the files it found when it was made and would miss later ones.
+    """
     require_categories(rules, categories)
     paths = {"store": f"{out_dir}/store", "funnel": f"{out_dir}/funnel",
              "quarantine": f"{out_dir}/listing_quarantine"}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         runs_in_batch = batch.select("run_id").distinct()
-        lookups = universe_responses.join(runs_in_batch, "run_id", "left_semi")
-        details = detail_responses.join(runs_in_batch, "run_id", "left_semi")
+        lookups = universe_responses().join(runs_in_batch, "run_id", "left_semi")
+        details = detail_responses().join(runs_in_batch, "run_id", "left_semi")
         landed = LandedRuns(batch, lookups, details, rules, categories)
         try:
             append_snapshots(landed.snapshots(), paths["store"])
@@ -64,8 +70,8 @@ def _run_job(spark: SparkSession, tables_dir: str):
     from trendlens.sources.tables import read_table
     out = work_dir(spark, "stream-ingest")
     _, paths = ingest_stream(spark, table_path(tables_dir, "listing_docs"),
-                             read_table(spark, tables_dir, "universe_responses"),
-                             read_table(spark, tables_dir, "detail_responses"),
+                             lambda: read_table(spark, tables_dir, "universe_responses"),
+                             lambda: read_table(spark, tables_dir, "detail_responses"),
                              read_table(spark, tables_dir, "category_rules"),
                              out, f"{out}/_checkpoint")
     return paths
