@@ -43,8 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a folder every executor can reach (HDFS, S3,
-    ...).  When the session names none, as in local tests, a fresh folder is
-    created and registered as the checkpoint directory.
+    ...), and a session that names none is an error.  A local session may leave it
+    unset; a fresh folder is then created and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="trendlens-ckpt-")
     sc.setCheckpointDir(local)
     return local
