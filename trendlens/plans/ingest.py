@@ -25,13 +25,12 @@ from trendlens.functions.numeric import mover_growth
 from trendlens.operators.ranking import top_k
 from trendlens.session import work_dir
 from trendlens.sources import landed
-from trendlens.sources.rules import (explode_categories, require_categories, rule_categories,
-                                     rules_fit_broadcast, rules_table)
+from trendlens.sources.rules import (join_keywords, keyword_table, require_categories, rules_fit_broadcast,
+                                     rules_table, with_every_category)
 from trendlens.sources.schemas import INGESTED_COLUMNS
-from trendlens.sources.tables import read_store, read_table
+from trendlens.sources.tables import read_store, read_table, replace_runs
 
 MAX_CANDIDATES = 200
-GRAM = 3
 
 
 # ---------------------------------------------------------------- classification
@@ -49,27 +48,9 @@ def classify_listing(entries: DataFrame, rules: DataFrame) -> DataFrame:
     if rules_fit_broadcast(rules):
         cond = meets_threshold(entries["players"], table["min_players"]) & matches_any(entries["name"], table["keywords"])
         return entries.join(F.broadcast(table), cond, "inner").select(*cols)
-    return _classify_by_gram(entries, table).select(*cols)
-
-
-def _classify_by_gram(entries: DataFrame, table: DataFrame) -> DataFrame:
-    kws = (table.select("category", "min_players", F.explode(F.array_distinct("keywords")).alias("keyword"))
-           .filter(F.length("keyword") >= GRAM)
-           .withColumn("gram", F.substring("keyword", 1, GRAM)))
-    short = (table.select("category", "min_players",
-                          F.filter(F.array_distinct("keywords"), lambda k: F.length(k) < GRAM).alias("keywords"))
-             .filter(F.size("keywords") > 0))
-    lname = F.lower(F.col("name"))
-    grams = entries.withColumn("_lname", lname).withColumn(
-        "gram", F.explode(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length("_lname") - GRAM + 1, F.lit(1))),
-            lambda i: F.substring(F.col("_lname"), i, GRAM)))))
-    by_gram = (grams.join(kws, "gram")
-               .filter((F.col("players") >= F.col("min_players")) & F.contains(F.col("_lname"), F.col("keyword")))
-               .select(*entries.columns, "category"))
-    cond = (entries["players"] >= short["min_players"]) & matches_any(entries["name"], short["keywords"])
-    by_short = entries.join(F.broadcast(short), cond, "inner").select(*entries.columns, "category")
-    return by_gram.unionByName(by_short).dropDuplicates(["run_id", "category", "src_pos"])
+    return (join_keywords(entries, keyword_table(rules), broadcast=False)
+            .filter(meets_threshold(F.col("players"), F.col("min_players")))
+            .dropDuplicates(["run_id", "category", "src_pos"]).select(*cols))
 
 
 def top_candidates(classified: DataFrame, k: int = MAX_CANDIDATES) -> DataFrame:
@@ -163,7 +144,7 @@ FUNNEL_COLUMNS = ["run_id", "category", "listed", "valid", "matched", "candidate
 
 
 def ingest_funnel(docs: DataFrame, entries: DataFrame, classified: DataFrame,
-                  tagged: DataFrame, categories: list[str]) -> DataFrame:
+                  tagged: DataFrame, rules: DataFrame) -> DataFrame:
     """Per landed run and configured category, how many games survive each step.
 
     ``docs`` is ``parse_listing_docs`` output, ``entries`` its ``listing_entries``,
@@ -171,7 +152,7 @@ def ingest_funnel(docs: DataFrame, entries: DataFrame, classified: DataFrame,
     appears with every configured category, zeros included.
     """
     runs = docs.select("run_id", F.greatest(F.size("games"), F.lit(0)).cast("long").alias("listed"))
-    grid = explode_categories(runs, categories)
+    grid = with_every_category(runs, rules)
     valid = (entries.filter(F.col("reason").isNull()).groupBy("run_id")
              .agg(F.count(F.lit(1)).alias("valid")))
     matched = classified.groupBy("run_id", "category").agg(F.count(F.lit(1)).alias("matched"))
@@ -193,38 +174,34 @@ def ingest_funnel(docs: DataFrame, entries: DataFrame, classified: DataFrame,
 
 # ---------------------------------------------------------------- store
 
-def append_snapshots(rows: DataFrame, store_path: str) -> None:
+def append_snapshots(rows: DataFrame, store_path: str, runs: DataFrame | None = None,
+                     rules: DataFrame | None = None) -> None:
     """Write ingested rows to the store, partitioned by category and run.
 
-    Dynamic partition overwrite replaces exactly the (category, run) partitions
-    present in ``rows``: rerunning a run replaces its rows, never duplicates them.
-    Writes nothing when there are no rows.
+    Rerunning a run replaces its rows, never duplicates them.  ``runs`` and ``rules``
+    name the runs and categories that were processed: what the store held for them
+    goes, also where they yield no rows this time.  Read the store with ``read_store``.
     """
-    (rows.select("category", "place_id", "universe_id", "name", "player_count", "visits", "favorites",
-                 "up_votes", "down_votes", "ts", "run_id")
-     .repartition("category", "run_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("category", "run_id").parquet(store_path))
-
-
-def write_by_run(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by run, replacing the partitions of rerun runs.
-
-    A run's rows are few (one funnel row per category, at most one quarantine
-    row per listing entry), so they are gathered first: one file per run.
-    """
-    (df.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+    replace_runs(rows.select("category", "place_id", "universe_id", "name", "player_count", "visits", "favorites",
+                             "up_votes", "down_votes", "ts", "run_id"),
+                 store_path, ["category", "run_id"], runs, rules)
 
 
 def write_funnel(funnel: DataFrame, path: str) -> None:
     """Write the per-run funnel, replacing the rows of rerun runs."""
-    write_by_run(funnel, path)
+    replace_runs(funnel, path, ["run_id"])
 
 
-def write_quarantine(quarantine: DataFrame, path: str) -> None:
-    """Keep unusable input apart, replacing the rows of rerun runs."""
-    write_by_run(quarantine, path)
+def write_quarantine(quarantine: DataFrame, path: str, runs: DataFrame | None = None) -> None:
+    """Keep unusable input apart, replacing the rows of the processed ``runs``, also of
+    those without unusable input this time.  Read it with ``read_quarantine``."""
+    replace_runs(quarantine, path, ["run_id"], runs)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The unusable listing input that ``write_quarantine`` kept."""
+    return (spark.read.schema("src_pos int, raw_key string, reason string, run_id bigint").parquet(path)
+            .filter(F.col("reason").isNotNull()).select("run_id", "src_pos", "raw_key", "reason"))
 
 
 class LandedRuns:
@@ -241,6 +218,7 @@ class LandedRuns:
         if requested is not None:
             rules = rules.filter(F.col("category").isin(requested))
         self.rules = rules
+        self.runs = listing_docs.select("run_id").distinct()
         self.docs = landed.parse_listing_docs(listing_docs)
         self.entries = landed.listing_entries(self.docs)
         if persist:
@@ -266,8 +244,7 @@ class LandedRuns:
         return snapshots_of(best_candidates(self.tagged())).select(*INGESTED_COLUMNS)
 
     def funnel(self) -> DataFrame:
-        return ingest_funnel(self.docs, self.entries, self.classified, self.tagged(),
-                       rule_categories(self.rules))
+        return ingest_funnel(self.docs, self.entries, self.classified, self.tagged(), self.rules)
 
     def quarantine(self) -> DataFrame:
         bad_docs = (self.docs.filter(F.col("status") != "ok")
@@ -286,9 +263,9 @@ def ingest_runs(landed_runs: LandedRuns, out_dir: str) -> dict[str, str]:
     """Append the runs' snapshot rows to ``out_dir/store`` and write the funnel and quarantine."""
     paths = {"store": f"{out_dir}/store", "funnel": f"{out_dir}/funnel",
              "quarantine": f"{out_dir}/listing_quarantine"}
-    append_snapshots(landed_runs.snapshots(), paths["store"])
+    append_snapshots(landed_runs.snapshots(), paths["store"], landed_runs.runs, landed_runs.rules)
     write_funnel(landed_runs.funnel(), paths["funnel"])
-    write_quarantine(landed_runs.quarantine(), paths["quarantine"])
+    write_quarantine(landed_runs.quarantine(), paths["quarantine"], landed_runs.runs)
     return paths
 
 
@@ -308,8 +285,7 @@ def parse_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "listing-quarantine")
     write_quarantine(landed.listing_quarantine(read_table(spark, tables_dir, "listing_docs")), path)
-    return (spark.read.schema("src_pos int, raw_key string, reason string, run_id bigint").parquet(path)
-            .select("run_id", "src_pos", "raw_key", "reason"))
+    return read_quarantine(spark, path)
 
 
 def parse_universe_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.match import effective_min_players
@@ -18,6 +18,9 @@ from trendlens.functions.match import effective_min_players
 MAX_BROADCAST_RULES = 10_000
 MAX_BROADCAST_KEYWORDS = 50_000
 
+# Characters by which names and keywords meet when there are too many keywords to broadcast.
+GRAM = 3
+
 
 class UnknownCategoryError(ValueError):
     """A collection request named a category that has no rule."""
@@ -42,47 +45,44 @@ def rules_fit_broadcast(rules: DataFrame) -> bool:
     return n <= MAX_BROADCAST_RULES and k <= MAX_BROADCAST_KEYWORDS
 
 
-def rule_categories(rules: DataFrame) -> list[str]:
-    """The configured category keys (checked to be a configuration-sized list)."""
-    n, _ = rule_sizes(rules)
-    if n > MAX_BROADCAST_RULES:
-        raise ValueError(f"{n} category rules exceed the configured bound {MAX_BROADCAST_RULES}")
-    return [r["category"] for r in rules.select("category").collect()]
-
-
 def require_categories(rules: DataFrame, requested: Iterable[str] | None) -> list[str] | None:
     """Validate a collection request; an unknown category is an error."""
     if requested is None:
         return None
     requested = list(requested)
-    known = set(rule_categories(rules))
+    known = {r["category"] for r in rules.filter(F.col("category").isin(requested)).select("category").distinct().collect()}
     unknown = [c for c in requested if c not in known]
     if unknown:
-        raise UnknownCategoryError(
-            f"unknown categor{'y' if len(unknown) == 1 else 'ies'} {unknown}; known: {sorted(known)}")
+        raise UnknownCategoryError(f"no rule for {', '.join(map(str, unknown))}")
     return requested
 
 
-def explode_categories(df: DataFrame, categories: list[str], name: str = "category") -> DataFrame:
+def with_every_category(df: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per input row and configured category (for reports that list every category)."""
-    arr = F.array(*[F.lit(c) for c in categories]) if categories else F.array().cast("array<string>")
-    return df.withColumn(name, F.explode(arr))
-
-
-def keyword_pairs(rules: DataFrame) -> list[tuple[str, str, int]]:
-    """Distinct (category, keyword, effective min_players) of all rules, as a checked small list."""
-    if not rules_fit_broadcast(rules):
-        raise ValueError("keyword table exceeds the configured bound for listing every keyword")
-    table = rules_table(rules)
-    rows = (table.select("category", "min_players", F.explode(F.array_distinct("keywords")).alias("keyword"))
-            .collect())
-    return [(r["category"], r["keyword"], int(r["min_players"])) for r in rows]
-
-
-def explode_keywords(df: DataFrame, pairs: list[tuple[str, str, int]]) -> DataFrame:
-    """One row per input row and (category, keyword) pair, as columns category and keyword."""
-    if not pairs:
-        return df.withColumn("_kw", F.lit(None)).filter(F.lit(False)).select(
-            *df.columns, F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("keyword"))
-    arr = F.array(*[F.struct(F.lit(c).alias("category"), F.lit(k).alias("keyword")) for c, k, _ in pairs])
-    return df.withColumn("_kw", F.explode(arr)).select(*df.columns, "_kw.category", "_kw.keyword")
+    return df.crossJoin(rules.select("category"))
+
+
+def keyword_table(rules: DataFrame) -> DataFrame:
+    """category, min_players (effective) and keyword: one row per distinct keyword of a rule."""
+    return rules_table(rules).select("category", "min_players", F.explode(F.array_distinct("keywords")).alias("keyword"))
+
+
+def join_keywords(entries: DataFrame, keywords: DataFrame, broadcast: bool) -> DataFrame:
+    """Pair every entry with the keywords (``keyword_table``) that its lower-cased name contains.
+
+    With ``broadcast`` the keywords go to every task, for tables that
+    ``rules_fit_broadcast`` has checked.  Otherwise both sides meet by the keyword's
+    first characters, up to three: a name that contains the keyword contains those too.
+    """
+    if broadcast:
+        return entries.join(F.broadcast(keywords), F.contains(F.lower(entries["name"]), keywords["keyword"]))
+    name = F.lower("name")
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+
+    def pieces_of(size: int) -> Column:
+        return F.transform(starts, lambda i: F.substring(name, i, F.lit(size)))
+
+    pieces = F.array_distinct(F.concat(F.array(F.lit("")), *map(pieces_of, range(1, GRAM + 1))))
+    return (entries.withColumn("gram", F.explode(pieces))
+            .join(keywords.withColumn("gram", F.substring("keyword", 1, GRAM)), "gram")
+            .filter(F.contains(name, F.col("keyword"))).drop("gram"))

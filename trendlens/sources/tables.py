@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_snapshots(spark: SparkSession, tables_dir: str, categories=None) -> DataFrame:
     """The snapshot table, optionally restricted to some categories (pruned at the scan).
     It is empty before the first collection."""
-    return read_store(spark, table_path(tables_dir, "game_snapshots"), categories)
+    return _read_or_empty(spark, table_path(tables_dir, "game_snapshots"), schemas.GAME_SNAPSHOTS, categories)
 
 
 def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,19 +42,42 @@ def union_categories(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema, categories=None) -> DataFrame:
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        return df if categories is None else df.filter(F.col("category").isin(list(categories)))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def read_store(spark: SparkSession, path: str, categories=None) -> DataFrame:
     """Read a snapshot store written by this library.
 
     A store that does not exist yet reads as an empty table with the declared
     schema, so dashboards and reports can run before the first collection.
     """
-    try:
-        df = spark.read.schema(schemas.GAME_SNAPSHOTS).parquet(path)
-        return df if categories is None else df.filter(F.col("category").isin(list(categories)))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schemas.GAME_SNAPSHOTS)
-        raise
+    return _read_or_empty(spark, path, schemas.GAME_SNAPSHOTS, categories).filter(F.col("place_id").isNotNull())
+
+
+def replace_runs(rows: DataFrame, path: str, keys: list[str], runs: DataFrame | None = None,
+                 rules: DataFrame | None = None) -> None:
+    """Write ``rows`` partitioned by ``keys``, replacing each partition that gets rows.
+
+    Partitions stored earlier for ``runs`` (and, if given, the categories of ``rules``)
+    are replaced too: each gets a row with nothing but its keys, which readers skip, so
+    that no old row outlives a rerun.  The rows of a partition are few and go to one file.
+    """
+    if runs is not None:
+        first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+        stored = _read_or_empty(rows.sparkSession, path, rows.schema).select(*keys)
+        stored = stored.filter(F.col("run_id").between(first, last)).distinct().join(runs, "run_id", "left_semi")
+        if rules is not None:
+            stored = stored.join(rules, "category", "left_semi")
+        rows = rows.unionByName(stored.select(*keys), allowMissingColumns=True)
+    (rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*keys).parquet(path))
 
 
 def publish(spark: SparkSession, path: str, entry: dict) -> None:

@@ -15,8 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlens.plans.ingest import (FUNNEL_COLUMNS, LandedRuns, append_snapshots, write_funnel,
-                                    write_quarantine)
+from trendlens.plans.ingest import FUNNEL_COLUMNS, LandedRuns, ingest_runs
 from trendlens.sources.rules import require_categories
 from trendlens.sources.schemas import INGESTED_COLUMNS, LISTING_DOCS
 from trendlens.sources.tables import read_store, table_path
@@ -42,9 +41,7 @@ def ingest_stream(spark: SparkSession, listing_path: str, universe_responses: Ca
         details = detail_responses().join(runs_in_batch, "run_id", "left_semi")
         landed = LandedRuns(batch, lookups, details, rules, categories)
         try:
-            append_snapshots(landed.snapshots(), paths["store"])
-            write_funnel(landed.funnel(), paths["funnel"])
-            write_quarantine(landed.quarantine(), paths["quarantine"])
+            ingest_runs(landed, out_dir)
         finally:
             landed.release()
 
