@@ -28,27 +28,45 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
                     "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td "
                     "tfoot th thead tr ul".split())
-_NO_TEXT = frozenset("audio button canvas datalist form head iframe input math menu nav noscript object script select style "
-                     "svg template textarea title video aside footer".split())
-# Words in the class, id or role of an element that holds no part of the article.
-_NO_ARTICLE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie "
-                        "cookies disqus footer masthead menu nav navbar navigation newsletter notice pagination popup promo related "
-                        "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Elements whose text is never part of an article, and parts of a page around it.
+_NO_TEXT = frozenset("audio button canvas datalist head iframe math noscript object script select style svg template textarea title "
+                     "video".split())
+_AROUND = frozenset("aside footer menu nav".split())
+# Whole names (a class, the id or the role) of elements that hold no part of the article.
+_NO_ARTICLE = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer masthead menu nav "
+                        "navbar navigation newsletter notice pagination popup promo search share sharing social sponsor sponsored "
+                        "subscribe toolbar widget ad-banner ad-container ad-slot ad-unit ad-wrapper cookie-banner cookie-consent "
+                        "cookie-notice main-menu main-nav main-navigation nav-menu newsletter-signup page-footer search-form "
+                        "share-buttons site-footer site-header site-navigation social-links social-share".split())
+# The same for parts that may hold articles of their own, such as comments and teasers.
+_OTHER_ARTICLES = frozenset("comment comments complementary disqus related sidebar comment-list comments-area comments-section "
+                            "related-articles related-posts widget-area".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
               "option": {"option"}}
 _SCOPES = frozenset("article body div main section table ul ol dl blockquote td th".split())
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element that seems to hold no part of the article; judged once the whole page is read."""
+
+    textless: bool = False      # nothing in it is ever text of the page
+    certain: bool = False       # no amount of text in it speaks against that
+    others: bool = False        # articles in it need not be the page's own
+    size: int = 0
+    needed: bool = False
+
+
 @dataclass
 class Node:
     """A block element: label, own blocks of text between its children, and children."""
 
     label: str
     tag: str
-    hidden: bool
     article: bool
+    marks: tuple[Mark, ...] = ()
     children: list[Node] = field(default_factory=list)
-    texts: list[tuple[int, list[str]]] = field(default_factory=list)
+    texts: list[tuple[int, list]] = field(default_factory=list)
 
 
 class _Tree(HTMLParser):
@@ -56,62 +74,95 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("", "", False, False)
+        self.root = Node("", "", False)
         self.open = [self.root]
-        self.skip: list[str] = []
+        # open inline elements that are marked, and those of the same tag inside them, with the number of blocks open around them
+        self.inline: list[tuple[int, str, Mark | None]] = []
+        self.marks: list[Mark] = []
+        self.now: tuple[Mark, ...] = ()
+        self.wrapped: list[tuple[str, tuple[Mark, ...]]] = []
         self.count = 0
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.skip:
-            if tag == self.skip[-1]:
-                self.skip.append(tag)
-            return
-        words = {w for key, value in attrs if key in ("class", "id", "role") and value
-                 for w in re.split(r"[^a-z0-9]+", value.lower())}
-        bad = tag in _NO_TEXT or bool(words & _NO_ARTICLE) or (
-            tag == "header" and not any(n.tag in ("article", "main") for n in self.open))
+        names = [(key, value.lower()) for key, value in attrs if key in ("class", "id", "role") and value]
+        mark = self._mark(tag, {name for key, value in names for name in (value.split() if key == "class" else [value.strip()])})
         if tag not in _BLOCKS:
-            if bad and tag not in _VOID and tag != "body":
-                self.skip = [tag]
-            elif tag == "br":
+            if tag == "br":
                 self.handle_data("\n")
+            elif tag not in _VOID and (mark or any(tag == t for _, t, _ in self.inline)):
+                if mark:
+                    self.marks.append(mark)
+                self.inline.append((len(self.open), tag, mark))
+                self._update()
             return
         self.fresh = True
-        if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "div", "ul", "ol", "table", "section", "article") and self.open[-1].tag == "p":
-            self.open.pop()
+        inside = self.inline and self.inline[-1][0] == len(self.open)
+        if self.open[-1].tag == "p" and (tag == "p" or not inside and tag in (
+                "h1", "h2", "h3", "h4", "h5", "h6", "div", "ul", "ol", "table", "section", "article")):
+            self._end(len(self.open) - 1)
         self._close(_CLOSED_BY.get(tag, frozenset()))
+        if tag in ("main", "article"):
+            self.wrapped.append((tag, self.now))
+        words = {w for _, value in names for w in re.split(r"[^a-z0-9]+", value)}
         label = tag + "".join(sorted(f".{w}" for w in words if w.isalpha()))
         parent = self.open[-1]
-        node = Node(label, tag, parent.hidden or bad, parent.article or tag in ("article", "main"))
+        node = Node(label, tag, parent.article or tag in ("article", "main"), (*self.now, mark) if mark else self.now)
         parent.children.append(node)
-        if tag not in _VOID:
-            self.open.append(node)
+        self.open.append(node)
+        if mark:
+            self.marks.append(mark)
+        self._update()
+
+    def _mark(self, tag: str, names: set[str]) -> Mark | None:
+        if tag in _NO_TEXT:
+            return Mark(textless=True, certain=True)
+        if tag in _AROUND or tag == "header" and not any(n.tag in ("article", "main") for n in self.open):
+            return Mark(certain=True, others=tag != "header")
+        if tag in ("html", "body", "main", "article"):
+            return None
+        if names & _OTHER_ARTICLES:
+            return Mark(others=True)
+        return Mark() if tag == "form" or names & _NO_ARTICLE else None
+
+    def _update(self) -> None:
+        self.now = (*self.open[-1].marks, *(m for depth, _, m in self.inline if m and depth == len(self.open)))
+
+    def _end(self, at: int) -> None:
+        """End the open blocks from a place on, with the inline elements in them."""
+        del self.open[at:]
+        while self.inline and self.inline[-1][0] > at:
+            self.inline.pop()
+        self._update()
 
     def _close(self, tags: frozenset | set) -> None:
         """End the last open element with one of the tags, unless a container began since."""
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
-                del self.open[i:]
+                self._end(i)
                 return
             if self.open[i].tag in _SCOPES:
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skip:
-            if tag == self.skip[-1]:
-                self.skip.pop()
-            return
         if tag in _BLOCKS:
             self.fresh = True
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i].tag == tag:
-                    del self.open[i:]
+                    self._end(i)
                     return
+            return
+        for i in range(len(self.inline) - 1, -1, -1):
+            depth, name, mark = self.inline[i]
+            if name == tag:
+                del self.inline[i:]
+                if len(self.open) > depth:
+                    self.fresh = True
+                    self._end(depth)
+                self._update()
+                return
 
     def handle_data(self, data: str) -> None:
-        if self.skip:
-            return
         node = self.open[-1]
         if self.fresh:
             if not data.strip():
@@ -119,13 +170,39 @@ class _Tree(HTMLParser):
             node.texts.append((self.count, []))
             self.count += 1
             self.fresh = False
-        node.texts[-1][1].append(data)
+        node.texts[-1][1].append((data, self.now))
+
+    def judge(self) -> None:
+        """Drop the text of marked elements, but of none that holds the page's main part or
+        article or, if no article is marked, most of its text."""
+        has_article = False
+        for tag, around in self.wrapped:
+            if any(m.textless for m in around) or tag == "article" and any(m.others for m in around):
+                continue
+            has_article |= tag == "article"
+            for mark in around:
+                mark.needed = True
+        nodes, total = [self.root], 0
+        for node in nodes:
+            nodes += node.children
+            for at, parts in node.texts:
+                for data, marks in parts:
+                    if not any(m.certain for m in marks):
+                        total += len(data)
+                        for mark in marks:
+                            mark.size += len(data)
+        for mark in self.marks:
+            mark.needed |= not mark.certain and not has_article and 2 * mark.size > total
+        for node in nodes:
+            node.texts = [(at, [data for data, marks in parts if all(m.needed for m in marks)])
+                          for at, parts in node.texts]
 
 
 def parse(html: str | None) -> Node:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    tree.judge()
     return tree.root
 
 
@@ -198,7 +275,7 @@ def _clean(parts: list[str]) -> str:
 
 
 def _blocks(page: Node) -> list[tuple[int, str, Node]]:
-    """The non-empty blocks of text of a page in order, with their nodes."""
+    """The visible blocks of text of a page in order, with their nodes."""
     found, stack = [], [page]
     while stack:
         node = stack.pop()
@@ -210,7 +287,7 @@ def _blocks(page: Node) -> list[tuple[int, str, Node]]:
 def main_text(page: Node, reference: list | None, template: set[str]) -> str:
     """The blocks outside template slots and other parts that hold no article."""
     place = slots(page, reference) if reference and template else {}
-    blocks = [(text, node) for _, text, node in _blocks(page) if not node.hidden]
+    blocks = [(text, node) for _, text, node in _blocks(page)]
     if any(node.article for _, node in blocks):
         blocks = [(text, node) for text, node in blocks if node.article]
     return "\n".join(text for text, node in blocks if place.get(id(node)) not in template)
@@ -287,7 +364,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     comments are left out by what their elements say they are, and any other part by
-    the host's template.  If a page marks an article, only that counts.  Character
+    the host's template.  An element stays whatever its name if it holds the page's main
+    part or article or, where no article is marked, most of the text.  If a page marks an article, only that counts.  Character
     references are decoded, white space inside a block becomes one space, and blocks
     are joined in page order by a line break.
 
