@@ -36,3 +36,20 @@ def test_elements_that_hold_the_article_stay(html, text):
 ])
 def test_parts_around_the_article_go(html, text):
     assert text_of(html) == text
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<html><head><title>T</title><body><p>text", "text"),
+    ("<html><head><title>T</title><p>text", "text"),
+    ('<p>a <span class="share">Share</p><p>text', "a\ntext"),
+    ("<body><button>Share<p>text</p><p>more", "text\nmore"),
+    ("<ul><li>a<button>Share<li>b</ul>c", "a\nb\nc"),
+    ('<div class="widget"><button>Share<article>text</article></div>', "text"),
+    ("<p>a <button><div>Share</div></button>b", "a\nb"),
+])
+def test_missing_end_tags_lose_no_text(html, text):
+    assert text_of(html) == text
+
+
+def test_formulas_are_text():
+    assert text_of("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold.</article>") == "Let x=1 hold."

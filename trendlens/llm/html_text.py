@@ -29,7 +29,7 @@ _BLOCKS = frozenset("address article aside blockquote body caption center dd det
                     "footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td "
                     "tfoot th thead tr ul".split())
 # Elements whose text is never part of an article, and parts of a page around it.
-_NO_TEXT = frozenset("audio button canvas datalist head iframe math noscript object script select style svg template textarea title "
+_NO_TEXT = frozenset("audio button canvas datalist iframe noscript object script select style svg template textarea title "
                      "video".split())
 _AROUND = frozenset("aside footer menu nav".split())
 # Whole names (a class, the id or the role) of elements that hold no part of the article.
@@ -53,9 +53,13 @@ class Mark:
     textless: bool = False      # nothing in it is ever text of the page
     certain: bool = False       # no amount of text in it speaks against that
     others: bool = False        # articles in it need not be the page's own
+    block: int | None = None    # the only block covered, for an inline element without an end tag
     size: int = 0
     needed: bool = False
 
+    def covers(self, block: int) -> bool:
+        return self.block is None or self.block == block
+
 
 @dataclass
 class Node:
@@ -92,11 +96,15 @@ class _Tree(HTMLParser):
                 self.handle_data("\n")
             elif tag not in _VOID and (mark or any(tag == t for _, t, _ in self.inline)):
                 if mark:
+                    mark.block = self.count - (not self.fresh)
                     self.marks.append(mark)
                 self.inline.append((len(self.open), tag, mark))
                 self._update()
             return
         self.fresh = True
+        if tag == "body":
+            self.inline.clear()
+            self._update()
         inside = self.inline and self.inline[-1][0] == len(self.open)
         if self.open[-1].tag == "p" and (tag == "p" or not inside and tag in (
                 "h1", "h2", "h3", "h4", "h5", "h6", "div", "ul", "ol", "table", "section", "article")):
@@ -155,6 +163,8 @@ class _Tree(HTMLParser):
         for i in range(len(self.inline) - 1, -1, -1):
             depth, name, mark = self.inline[i]
             if name == tag:
+                if mark:
+                    mark.block = None
                 del self.inline[i:]
                 if len(self.open) > depth:
                     self.fresh = True
@@ -177,6 +187,7 @@ class _Tree(HTMLParser):
         article or, if no article is marked, most of its text."""
         has_article = False
         for tag, around in self.wrapped:
+            around = [m for m in around if m.block is None]
             if any(m.textless for m in around) or tag == "article" and any(m.others for m in around):
                 continue
             has_article |= tag == "article"
@@ -187,14 +198,15 @@ class _Tree(HTMLParser):
             nodes += node.children
             for at, parts in node.texts:
                 for data, marks in parts:
-                    if not any(m.certain for m in marks):
+                    around = [m for m in marks if m.covers(at)]
+                    if not any(m.certain for m in around):
                         total += len(data)
-                        for mark in marks:
+                        for mark in around:
                             mark.size += len(data)
         for mark in self.marks:
-            mark.needed |= not mark.certain and not has_article and 2 * mark.size > total
+            mark.needed |= not mark.certain and not has_article and mark.block is None and 2 * mark.size > total
         for node in nodes:
-            node.texts = [(at, [data for data, marks in parts if all(m.needed for m in marks)])
+            node.texts = [(at, [data for data, marks in parts if all(m.needed or not m.covers(at) for m in marks)])
                           for at, parts in node.texts]
 
 
