@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from trendlens.llm.html_text import main_text, parse
+from trendlens.llm.html_text import extract_text, main_text, parse
 
 LONG = "a long text " * 9
 
@@ -53,3 +53,23 @@ def test_missing_end_tags_lose_no_text(html, text):
 
 def test_formulas_are_text():
     assert text_of("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold.</article>") == "Let x=1 hold."
+
+
+def texts_of(spark, hosts: dict[str, list[str]]) -> dict[str, list[str]]:
+    rows = [(host, i, f"http://{host}/{i}", html) for host, pages in hosts.items() for i, html in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, "host string, i int, url string, html string")).orderBy("host", "i").collect()
+    return {host: [r["text"] for r in found if r["host"] == host] for host in hosts}
+
+
+def test_templates_take_nothing_of_the_articles(spark):
+    found = texts_of(spark, {
+        "copies.example": [f'<div class="ad">advert {i}</div><h1>One title</h1><p>One text, longer than its adverts' for i in range(12)],
+        "marked.example": [f"<div>slogan</div><article><h2>Background</h2><p>text {i}</article>" for i in range(12)],
+        "rare.example": [f"<div>slogan</div><p>text {i}" + f"<h4>note {i}</h4>" * (i < 2) for i in range(9)]
+                        + [f"<div>slogan</div><p>text {i}<h4>note {i}</h4>" for i in range(9, 12)],
+        "large.example": [f"<div>slogan</div><h5>by author {i % 12}</h5><p>text {i}" for i in range(72)],
+    })
+    assert found["copies.example"] == ["One title\nOne text, longer than its adverts"] * 12
+    assert found["marked.example"] == [f"Background\ntext {i}" for i in range(12)]
+    assert found["rare.example"] == [f"text {i}" + f"\nnote {i}" * (i < 2 or i > 8) for i in range(12)]
+    assert found["large.example"] == [f"by author {i % 12}\ntext {i}" for i in range(72)]

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from trendlens.llm.frames import map_batches, packed, saved, unpacked
 from trendlens.llm.url_filter import split_url
 
-# A slot is template if the distinct texts in it are at most this share of the host's
-# distinct pages, of which there must be so many.
+# A slot is template if the distinct texts in it are at most this share of the distinct
+# pages that have it, of which there must be so many.  Above the last number it is not:
+# on a large host, authors, dates and subheadings have few values for its size.
 MAX_TEMPLATE_VARIETY = 0.2
-MIN_HOST_PAGES = 10
+MIN_SLOT_PAGES = 10
+MAX_TEMPLATE_TEXTS = 10
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -63,11 +65,12 @@ class Mark:
 
 @dataclass
 class Node:
-    """A block element: label, own blocks of text between its children, and children."""
+    """A block element: label, own blocks of text between its children, and children.
+    ``part`` says whether it lies in an ``article`` or else in the ``main`` part."""
 
     label: str
     tag: str
-    article: bool
+    part: str
     marks: tuple[Mark, ...] = ()
     children: list[Node] = field(default_factory=list)
     texts: list[tuple[int, list]] = field(default_factory=list)
@@ -78,7 +81,7 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = Node("", "", False)
+        self.root = Node("", "", "")
         self.open = [self.root]
         # open inline elements that are marked, and those of the same tag inside them, with the number of blocks open around them
         self.inline: list[tuple[int, str, Mark | None]] = []
@@ -115,7 +118,8 @@ class _Tree(HTMLParser):
         words = {w for _, value in names for w in re.split(r"[^a-z0-9]+", value)}
         label = tag + "".join(sorted(f".{w}" for w in words if w.isalpha()))
         parent = self.open[-1]
-        node = Node(label, tag, parent.article or tag in ("article", "main"), (*self.now, mark) if mark else self.now)
+        part = tag if tag == "article" or tag == "main" and not parent.part else parent.part
+        node = Node(label, tag, part, (*self.now, mark) if mark else self.now)
         parent.children.append(node)
         self.open.append(node)
         if mark:
@@ -296,13 +300,16 @@ def _blocks(page: Node) -> list[tuple[int, str, Node]]:
     return sorted(found, key=lambda x: x[0])
 
 
+def _body(page: Node) -> list[tuple[str, Node]]:
+    """The blocks that may belong to the article: only marked ones if there are any."""
+    blocks = [(text, node) for _, text, node in _blocks(page)]
+    return [(text, node) for text, node in blocks if node.part] or blocks
+
+
 def main_text(page: Node, reference: list | None, template: set[str]) -> str:
-    """The blocks outside template slots and other parts that hold no article."""
+    """The text of a page without what lies in template slots; a marked article stays whole."""
     place = slots(page, reference) if reference and template else {}
-    blocks = [(text, node) for _, text, node in _blocks(page)]
-    if any(node.article for _, node in blocks):
-        blocks = [(text, node) for text, node in blocks if node.article]
-    return "\n".join(text for text, node in blocks if place.get(id(node)) not in template)
+    return "\n".join(text for text, node in _body(page) if node.part == "article" or place.get(id(node)) not in template)
 
 
 def _pack(shape: list) -> str:
@@ -321,27 +328,41 @@ def _unpack(packed_shape: str) -> list:
     return stack[0][1][0]
 
 
+def _digest(texts: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(texts)) - 2**63
+
+
 def _outlines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    shapes, digests = [], []
-    for html in batch.column("html"):
+    """Outline and digest of the visible text of each page that has text outside a marked article."""
+    hosts, shapes, digests = [], [], []
+    for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
         page = parse(html.as_py())
-        shapes.append(_pack(outline(page)))
-        digests.append(xxhash.xxh64_intdigest("\n".join(t for _, t, _ in _blocks(page))) - 2**63)
-    return pa.RecordBatch.from_arrays([batch.column("host"), pa.array(shapes), pa.array(digests, pa.int64())], ["host", "shape", "page"])
+        body = _body(page)
+        if any(node.part != "article" for _, node in body):
+            hosts.append(host)
+            shapes.append(_pack(outline(page)))
+            digests.append(_digest([text for text, _ in body]))
+    return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(shapes, pa.string()), pa.array(digests, pa.int64())],
+                                      ["host", "shape", "page"])
 
 
 def _slot_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per slot and distinct text of a page."""
-    hosts, paths, texts = [], [], []
+    """One row per page and slot that has text outside a marked article, with a digest of all that text."""
+    rows = []
     for host, html, shape in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "shape")), strict=True):
         page = parse(html)
-        place = slots(page, _unpack(shape))
-        for path, text in {(place[id(node)], text) for _, text, node in _blocks(page) if id(node) in place}:
-            hosts.append(host)
-            paths.append(path)
-            texts.append(xxhash.xxh64_intdigest(text) - 2**63)
-    return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(texts, pa.int64())],
-                                      ["host", "slot", "text"])
+        body = _body(page)
+        if all(node.part == "article" for _, node in body):
+            continue
+        place, found = slots(page, _unpack(shape)), {}
+        for text, node in body:
+            if node.part != "article" and id(node) in place:
+                found.setdefault(place[id(node)], []).append(text)
+        name = _digest([text for text, _ in body])
+        rows += [(host, path, name, _digest(texts)) for path, texts in found.items()]
+    columns = zip(*rows, strict=True) if rows else ((),) * 4
+    types = (pa.string(), pa.string(), pa.int64(), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["host", "slot", "page", "text"])
 
 
 def _texts(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -358,16 +379,18 @@ def _texts(batch: pa.RecordBatch) -> pa.RecordBatch:
 def learn_templates(pages: DataFrame) -> DataFrame:
     """The template of every ``host`` with enough different pages: the outline of its
     reference page (``shape``, the most frequent one) and the slots that belong to the
-    ``template``.  Equal pages count once."""
+    ``template``.  Pages of equal visible text count once, and those whose text is all in
+    a marked article not at all."""
     outlines = saved(map_batches(pages.select("host", "html"), _outlines, "host string, shape string, page long"))
-    hosts = outlines.groupBy("host").agg(F.count_distinct("page").alias("pages")).filter(F.col("pages") >= MIN_HOST_PAGES)
+    hosts = outlines.groupBy("host").agg(F.count_distinct("page").alias("pages")).filter(F.col("pages") >= MIN_SLOT_PAGES)
     shapes = outlines.groupBy("host", "shape").count().groupBy("host").agg(
         F.max_by("shape", F.struct("count", "shape")).alias("shape"))
     hosts = saved(hosts.join(shapes, "host"))
     texts = map_batches(pages.select("host", "html").join(hosts.select("host", "shape"), "host"), _slot_texts,
-                        "host string, slot string, text long")
-    variety = texts.groupBy("host", "slot").agg(F.count_distinct("text").alias("texts"))
-    constant = variety.join(hosts.select("host", "pages"), "host").filter(F.col("texts") <= F.col("pages") * MAX_TEMPLATE_VARIETY)
+                        "host string, slot string, page long, text long")
+    variety = texts.groupBy("host", "slot").agg(F.count_distinct("text").alias("texts"), F.count_distinct("page").alias("pages"))
+    few = F.least(F.col("pages") * MAX_TEMPLATE_VARIETY, F.lit(MAX_TEMPLATE_TEXTS))
+    constant = variety.filter((F.col("pages") >= MIN_SLOT_PAGES) & (F.col("texts") <= few))
     return saved(hosts.select("host", "shape").join(constant.groupBy("host").agg(F.collect_list("slot").alias("template")), "host"))
 
 
