@@ -73,3 +73,11 @@ def test_templates_take_nothing_of_the_articles(spark):
     assert found["marked.example"] == [f"Background\ntext {i}" for i in range(12)]
     assert found["rare.example"] == [f"text {i}" + f"\nnote {i}" * (i < 2 or i > 8) for i in range(12)]
     assert found["large.example"] == [f"by author {i % 12}\ntext {i}" for i in range(72)]
+
+
+def test_small_hosts_have_templates_of_equal_text(spark):
+    page = "<div>our menu</div><h5>by author {0}</h5><p>text {1}"
+    found = texts_of(spark, {f"{n}.example": [page.format(i // (n - 1), i) for i in range(n)] for n in (2, 3, 9)})
+    assert found == {
+        "2.example": [f"our menu\nby author {i}\ntext {i}" for i in range(2)],
+        **{f"{n}.example": [f"by author {i // (n - 1)}\ntext {i}" for i in range(n)] for n in (3, 9)}}

@@ -20,10 +20,11 @@ from trendlens.llm.frames import map_batches, packed, saved, unpacked
 from trendlens.llm.url_filter import split_url
 
 # A slot is template if the distinct texts in it are at most this share of the distinct
-# pages that have it, of which there must be so many.  Above the last number it is not:
-# on a large host, authors, dates and subheadings have few values for its size.
+# pages that have it, or if there is only one.  It takes so many pages to tell.  Above the
+# last number it is not: on a large host, authors, dates and subheadings have few values
+# for its size.
 MAX_TEMPLATE_VARIETY = 0.2
-MIN_SLOT_PAGES = 10
+MIN_SLOT_PAGES = 3
 MAX_TEMPLATE_TEXTS = 10
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -389,7 +390,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     texts = map_batches(pages.select("host", "html").join(hosts.select("host", "shape"), "host"), _slot_texts,
                         "host string, slot string, page long, text long")
     variety = texts.groupBy("host", "slot").agg(F.count_distinct("text").alias("texts"), F.count_distinct("page").alias("pages"))
-    few = F.least(F.col("pages") * MAX_TEMPLATE_VARIETY, F.lit(MAX_TEMPLATE_TEXTS))
+    few = F.greatest(F.lit(1), F.least(F.col("pages") * MAX_TEMPLATE_VARIETY, F.lit(MAX_TEMPLATE_TEXTS)))
     constant = variety.filter((F.col("pages") >= MIN_SLOT_PAGES) & (F.col("texts") <= few))
     return saved(hosts.select("host", "shape").join(constant.groupBy("host").agg(F.collect_list("slot").alias("template")), "host"))
 
@@ -400,7 +401,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
     comments are left out by what their elements say they are, and any other part by
     the host's template.  An element stays whatever its name if it holds the page's main
-    part or article or, where no article is marked, most of the text.  If a page marks an article, only that counts.  Character
+    part or article or, where no article is marked, most of the text.
+    A template takes three different pages; hosts with one or two have none, and what
+    their elements do not name stays in the text.  If a page marks an article, only that counts.  Character
     references are decoded, white space inside a block becomes one space, and blocks
     are joined in page order by a line break.
 
