@@ -17,7 +17,7 @@ from trendlens.llm.line_dedup import drop_common_lines
 from trendlens.llm.mixing import mix_sources, repeated
 from trendlens.llm.near_duplicates import drop_near_duplicates
 
-# Below this score no language wins against all others.
+# Below this score a text is in none of the languages, or none wins against all others.
 MIN_LANGUAGE_SCORE = 0.5
 
 

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trendlens.llm import (decontaminate, html_text, language, line_dedup, mixing, near_duplicates, passages, quality,
                            url_filter)
 
@@ -205,6 +206,19 @@ def test_languages_held_out(spark):
     assert {r["lang_pred"] for r in language.identify_languages(table, empty).collect()} == {"und"}
 
 
+def test_texts_in_other_languages_are_dropped(spark):
+    """Made-up prose in two languages to learn, and texts in languages and a script that are not among them."""
+    rng = random.Random(2)
+    vocabulary = {"en": "the house was not on that old road and they had never seen what it looked like before".split(),
+                  "es": "la casa no estaba en el camino viejo y ellos nunca habían visto cómo era antes de eso".split()}
+    rows = [(i, " ".join(rng.choices(vocabulary[lang], k=40)), lang) for i, lang in enumerate(["en", "es"] * 30)]
+    foreign = ["Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+               "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto."]
+    docs = spark.createDataFrame([*rows, *((100 + i, text, None) for i, text in enumerate(foreign))], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(60))
+
+
 def test_url_rules(spark):
     urls = ["https://Sub.Example.org/es/1?x", "http://example.org/en/12", "http://example.org/en/2", "http://example.org", "http://notexample.org/es/",
             "http://a.com/fr/", "http://a.com/de/x#y", "http://a.net/best-CASINO/", "http://a.net/casinos", "no url", None, "", "x://org/", "http://a.net/?casino"]

@@ -16,6 +16,12 @@ from trendlens.llm.words import LOWER_ASCII, slices
 UNKNOWN = "und"
 MAX_TRAINING_ROWS = 2_000
 
+# How far a text may be from its language's profile beyond the farthest labelled one, in mean
+# log probability of a gram.  Texts of few grams vary more: at this number, their distance
+# counts 1/sqrt(2).
+PROFILE_SLACK = 0.5
+SHORT_TEXT_GRAMS = 400
+
 # Close relatives by ISO 639-1 code.  A language that is not listed is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
@@ -48,8 +54,8 @@ def _letters(part) -> np.ndarray:
 
 
 def _profile(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Share of each feature in every text, as half-precision bytes."""
-    rows = []
+    """Number of grams in every text, and the share of each feature as half-precision bytes."""
+    rows, sizes = [], []
     for part in slices(batch.column("text")):
         counts = np.zeros((part.n_texts, _FEATURES), dtype=np.float32)
         owner = np.repeat(np.arange(part.n_texts), np.diff(part.offsets))
@@ -57,9 +63,36 @@ def _profile(batch: pa.RecordBatch) -> pa.RecordBatch:
             real = np.ones(len(features), dtype=bool)
             real[cut] = False
             np.add.at(counts, (owner[real], features[real]), 1)
+        sizes += counts.sum(axis=1).astype(np.int64).tolist()
         counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
         rows += [(r * 1024).astype(np.float16).tobytes() for r in counts]
-    return pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "profile"])
+    return pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())], ["lang", "grams", "profile"])
+
+
+def _distance(usual: np.ndarray, fit: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return (usual - fit) / np.sqrt(1 + SHORT_TEXT_GRAMS / np.maximum(grams, 1))
+
+
+def _fit_profiles(x: np.ndarray, lang: np.ndarray, grams: np.ndarray, codes: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per language: log share of each feature, the usual fit of a text, and how far below it a text may be.
+
+    Each text is measured without its own part in the profile, and those that fit
+    another language better, such as wrongly labelled ones, do not count.  A language
+    with a single text has no limit.
+    """
+    profiles = np.stack([np.log(x[lang == code].mean(axis=0) + 0.01) for code in codes], axis=1)
+    total = np.maximum(x.sum(axis=1), 1e-6)
+    fits = x @ profiles / total[:, None]
+    usual, limits = np.zeros(len(codes)), np.full(len(codes), np.inf)
+    for i, code in enumerate(codes):
+        rows = np.flatnonzero((lang == code) & (fits.argmax(axis=1) == i))
+        others = (lang == code).sum() - 1
+        if others and len(rows):
+            whole = x[lang == code].sum(axis=0)
+            own = np.array([x[k] @ np.log(np.maximum(whole - x[k], 0) / others + 0.01) / total[k] for k in rows])
+            usual[i] = np.median(own)
+            limits[i] = max(_distance(usual[i], own, grams[rows]).max(), 0) + PROFILE_SLACK
+    return profiles, usual, limits
 
 
 def _separate(x: np.ndarray, y: np.ndarray, cost: float = 1.0, rounds: int = 30) -> tuple[np.ndarray, float]:
@@ -79,16 +112,24 @@ def _separate(x: np.ndarray, y: np.ndarray, cost: float = 1.0, rounds: int = 30)
 
 @dataclass
 class LanguageModel:
-    """One machine for each pair of families and each pair of languages within a family."""
+    """One machine for each pair of families and each pair of languages within a family, and a
+    profile of each language that tells whether a text is in it at all.
+
+    ``weights`` has a column per pair, then one per language in the order of ``codes``.
+    """
 
     families: dict[str, list[str]] = field(default_factory=dict)
     pairs: list[tuple[str, str]] = field(default_factory=list)
     weights: np.ndarray = field(default_factory=lambda: np.zeros((_FEATURES, 0), dtype=np.float32))
     bias: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def margins(self, part) -> np.ndarray:
-        """Per text and pair: above 0 for the first of the pair."""
-        sums = np.zeros((len(part.data) + 1, len(self.pairs)), dtype=np.float32)
+    codes: list[str] = field(default_factory=list)
+    usual: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    limits: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    def margins(self, part) -> tuple[np.ndarray, np.ndarray]:
+        """Per text: for each pair a number above 0 for its first name, then the fit to each
+        language; and the number of grams."""
+        sums = np.zeros((len(part.data) + 1, self.weights.shape[1]), dtype=np.float32)
         count = np.diff(part.offsets) * 0
         for features, cut in _grams(_letters(part), part.offsets):
             found = self.weights[features]
@@ -96,7 +137,7 @@ class LanguageModel:
             sums[:-1] += found
             count += np.diff(part.offsets) - np.bincount(np.searchsorted(part.offsets, cut, "right") - 1, minlength=part.n_texts)
         total = np.add.reduceat(sums, part.offsets[:-1], axis=0, dtype=np.float64)
-        return np.where(count[:, None] > 0, total / np.maximum(count, 1)[:, None], 0) + self.bias
+        return np.where(count[:, None] > 0, total / np.maximum(count, 1)[:, None], 0) + self.bias, count
 
     def _winner(self, margins: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The name that wins most of its pairs, by total margin if tied, and its least margin."""
@@ -112,7 +153,7 @@ class LanguageModel:
         return best, least[np.arange(len(margins)), best]
 
     def predict(self, part) -> tuple[list[str], np.ndarray]:
-        margins, families = self.margins(part), list(self.families)
+        (margins, count), families = self.margins(part), list(self.families)
         family, sure = self._winner(margins, families)
         languages = np.empty(part.n_texts, dtype=object)
         for i, name in enumerate(families):
@@ -120,7 +161,11 @@ class LanguageModel:
             best, least = self._winner(margins[rows], self.families[name])
             languages[rows] = np.array(self.families[name], dtype=object)[best]
             sure[rows] = np.minimum(sure[rows], least)
-        return languages.tolist(), 1 / (1 + np.exp(-2 * np.clip(sure, -300, 300)))
+        score = 1 / (1 + np.exp(-2 * np.clip(sure, -300, 300)))
+        own = np.array([self.codes.index(code) for code in languages], dtype=np.int64)
+        fit = margins[np.arange(part.n_texts), len(self.pairs) + own]
+        excess = _distance(self.usual[own], fit, count) / self.limits[own]
+        return languages.tolist(), np.where(excess > 1, np.minimum(score, 0.5) / np.maximum(excess, 1), score)
 
 
 def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
@@ -138,11 +183,11 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Lan
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     chosen = hashed.select("lang", "h").withColumn("rank", rank).filter(F.col("rank") <= max(1, max_rows // n))
     texts = hashed.join(F.broadcast(saved(chosen.select("lang", "h").distinct())), ["lang", "h"]).dropDuplicates(["lang", "h"])
-    sample = map_batches(texts.select("lang", "text"), _profile, "lang string, profile binary").collect()
+    sample = map_batches(texts.select("lang", "text"), _profile, "lang string, grams long, profile binary").collect()
     x = np.stack([np.frombuffer(r["profile"], dtype=np.float16) for r in sample]).astype(np.float32)
-    lang = np.array([r["lang"] for r in sample])
+    lang, grams = np.array([r["lang"] for r in sample]), np.array([r["grams"] for r in sample])
     order = np.lexsort((x @ np.arange(_FEATURES, dtype=np.float32), lang))
-    x, lang = x[order], lang[order]
+    x, lang, grams = x[order], lang[order], grams[order]
 
     home = {code: name for name, codes in FAMILIES.items() for code in codes}
     families: dict[str, list[str]] = {}
@@ -160,9 +205,10 @@ def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Lan
             pairs.append((a, b))
             weights.append(w * scale * 1024)
             bias.append(b0)
-    if not pairs:
-        return LanguageModel(families)
-    return LanguageModel(families, pairs, np.stack(weights, axis=1).astype(np.float32), np.array(bias))
+    codes = [str(code) for code in sorted(set(lang))]
+    profiles, usual, limits = _fit_profiles(x, lang, grams, codes)
+    columns = np.column_stack([*weights, profiles]).astype(np.float32)
+    return LanguageModel(families, pairs, columns, np.array([*bias, *np.zeros(len(codes))]), codes, usual, limits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -170,7 +216,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     New columns, which replace any of the same name: ``lang_pred``, one of the
     model's languages, and ``score`` from 0 to 1, over 0.5 if the language and its
-    family win against every other.  A text that is null or has no letter gets
+    family win against every other.  It is below 0.5 if the text is farther from the
+    language's profile than labelled texts are, as in a language not learned.  A text that is null or has no letter gets
     ``und`` and 0, and so does every text if the model knows no language.
     """
 
