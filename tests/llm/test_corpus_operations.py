@@ -206,6 +206,13 @@ def test_languages_held_out(spark):
     assert {r["lang_pred"] for r in language.identify_languages(table, empty).collect()} == {"und"}
 
 
+def test_copies_take_no_place_in_the_language_sample(spark):
+    rows = [(f"text number {i}", lang) for lang in ("en", "de") for i in range(20) for _ in range(30)]
+    sample = language.training_sample(spark.createDataFrame(rows, "text string, lang string"), 20).collect()
+    assert Counter(r["lang"] for r in sample) == {"en": 10, "de": 10}
+    assert len({(r["lang"], r["text"]) for r in sample}) == 20
+
+
 def test_texts_in_other_languages_are_dropped(spark):
     """Made-up prose in two languages to learn, and texts in languages and a script that are not among them."""
     rng = random.Random(2)

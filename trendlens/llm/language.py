@@ -168,22 +168,29 @@ class LanguageModel:
         return languages.tolist(), np.where(excess > 1, np.minimum(score, 0.5) / np.maximum(excess, 1), score)
 
 
+def training_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` different texts with their languages, the same number from each
+    language where it has them, chosen by a hash of the text."""
+    hashed = labelled.filter(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select(
+        "lang", "text", F.xxhash64("text").alias("h"))
+    # copies must not use up the places of their language
+    different = hashed.select("lang", "h").distinct()
+    n = max(1, different.select("lang").distinct().count())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    chosen = saved(different.withColumn("rank", rank).filter(F.col("rank") <= max(1, max_rows // n)).select("lang", "h"))
+    return hashed.join(F.broadcast(chosen), ["lang", "h"]).dropDuplicates(["lang", "h"]).select("lang", "text")
+
+
 def fit_languages(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn to tell the languages of ``labelled`` (``text``, ``lang``) apart.
 
-    The model is fitted on a sample of at most ``max_rows`` texts, the same number
-    from each language where it has them, chosen by a hash of the text.  Rows without
+    The model is fitted on a sample of at most ``max_rows`` different texts, the same
+    number from each language where it has them.  Rows without
     a text or a language are left out.  Without rows the model knows no language.
     """
-    hashed = labelled.filter(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select(
-        "lang", "text", F.xxhash64("text").alias("h"))
-    n = hashed.select("lang").distinct().count()
-    if not n:
+    sample = map_batches(training_sample(labelled, max_rows), _profile, "lang string, grams long, profile binary").collect()
+    if not sample:
         return LanguageModel()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    chosen = hashed.select("lang", "h").withColumn("rank", rank).filter(F.col("rank") <= max(1, max_rows // n))
-    texts = hashed.join(F.broadcast(saved(chosen.select("lang", "h").distinct())), ["lang", "h"]).dropDuplicates(["lang", "h"])
-    sample = map_batches(texts.select("lang", "text"), _profile, "lang string, grams long, profile binary").collect()
     x = np.stack([np.frombuffer(r["profile"], dtype=np.float16) for r in sample]).astype(np.float32)
     lang, grams = np.array([r["lang"] for r in sample]), np.array([r["grams"] for r in sample])
     order = np.lexsort((x @ np.arange(_FEATURES, dtype=np.float32), lang))
