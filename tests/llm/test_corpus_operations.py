@@ -107,6 +107,16 @@ def test_near_duplicates(unique):
     assert near_duplicates.drop_near_duplicates(unique).count() == len(set(lowest.values()))
 
 
+def test_repeated_ids_are_dropped_text_by_text(spark):
+    """Id 2 has a copy of text 1 and a text of its own; id 3 has equal rows, and id 4 two near copies."""
+    text = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcd"}
+    rows = [(1, text["a"]), (2, text["a"]), (2, text["b"]), (3, text["c"]), (3, text["c"]), (4, text["d"]), (4, text["d"] + " end"), (5, ""), (None, text["a"])]
+    for some in (rows, rows[:4]):
+        kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(some, "doc_id long, text string")).collect()
+        found = Counter((r["doc_id"], (r["text"] or " ")[:1]) for r in kept)
+        assert found == Counter([(1, "a"), (2, "b"), (3, "c"), *([(4, "d"), (5, " "), (None, "a")] if some is rows else [])])
+
+
 def test_chain_of_links_is_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(30)] + [(100, 101)], "a long, b long")
     labels = {r["node"]: r["label"] for r in near_duplicates.connect(links).collect()}

@@ -89,8 +89,8 @@ def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
     keys = np.concatenate(bands)
     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * _BANDS), pa.array(keys.ravel()))
     return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(names)), lists],
-        ["doc_id", "n_shingles", "set", "bands"])
+        [batch.column("doc_id"), batch.column("h"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(names)), lists],
+        ["doc_id", "h", "n_shingles", "set", "bands"])
 
 
 def _compare(percent: int):
@@ -167,11 +167,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     without a ``doc_id`` are linked with nothing either and are kept, with a null
     ``component_id``.  Rows that repeat a ``doc_id`` are judged each by its own text.
     """
-    signed = saved(map_batches(docs.select("doc_id", "text"), _sign,
-                               f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set long, bands array<long>"))
+    return _judged(docs, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _judged(docs: DataFrame, percent: int) -> DataFrame:
+    """The groups, with a hash ``h`` of each text and ``first``: null if the row is linked
+    with nothing for want of an id or words, else whether its id and text are the
+    smallest of its group."""
+    signed = saved(map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("h")), _sign,
+                               f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, h long, n_shingles long, set long, bands array<long>"))
     linkable = signed.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     classes, figures = saved_with(linkable.groupBy("set").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.count("*").alias("members"),
+        F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "h")).alias("first_row"), F.first("n_shingles").alias("n"), F.count("*").alias("members"),
         F.first("bands").alias("bands")), rows=F.count("*"))
     entries = classes.select("set", "n", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct("set", "n")).alias("least")).filter(
@@ -180,14 +187,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     members = saved(entries.join(shared, "bucket"))
     labels = _link_members(docs, classes, members, percent)
 
-    known = classes.select("set", "first_id", "members").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn(
+    known = classes.select("set", "first_row", "members").join(labels.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "label", F.coalesce("label", "set"))
-    lowest = known.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    groups = saved(known.join(lowest, "label").select("set", "members", "component_id"))
+    lowest = known.groupBy("label").agg(F.min("first_row").alias("lowest"))
+    groups = saved(known.join(lowest, "label").select(
+        "set", "members", F.col("lowest.doc_id").alias("component_id"), F.col("lowest.h").alias("first_h")))
     rows, keys = spread_hot_keys(signed.drop("bands"), groups, ["set"], "members", F.col("doc_id"), figures["rows"])
     linked = rows.join(keys, ["set", "salt"], "left")
-    own = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
-    return linked.select("doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"))
+    grouped = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    own = F.when(grouped, F.col("component_id")).otherwise(F.col("doc_id"))
+    first = F.when(grouped, (F.col("component_id") == F.col("doc_id")) & (F.col("first_h") == F.col("h")))
+    return linked.select("doc_id", "h", "n_shingles", own.alias("component_id"),
+                         F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"), first.alias("first"))
 
 
 def _link_members(docs: DataFrame, classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -247,10 +258,20 @@ def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest ``doc_id``.
-    Rows that are linked with nothing stay."""
-    dropped = near_duplicate_groups(docs, percent).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """Keep of each group of near duplicates one row, that with the smallest ``doc_id``.
+
+    Rows that are linked with nothing stay.  If a ``doc_id`` repeats, each of its texts
+    is judged by itself; of rows with the same id and text, one stays.
+    """
+    rows = _judged(docs, percent).filter(F.col("first").isNotNull()).groupBy("doc_id", "h").agg(
+        F.min("first").alias("first"), F.count("*").alias("copies"))
+    marked, figures = saved_with(rows.filter(~F.col("first") | (F.col("copies") > 1)).select(
+        F.col("doc_id").alias("marked_id"), F.col("h").alias("marked_h"), "first"), repeated=F.count_if("first"))
+    same = (docs["doc_id"] == F.col("marked_id")) & (F.xxhash64(docs["text"]) == F.col("marked_h"))
+    if not figures["repeated"]:
+        return docs.join(marked, same, "left_anti")
+    copies = docs.join(marked.filter("first"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(marked, same, "left_anti").unionByName(copies)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
