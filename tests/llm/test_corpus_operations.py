@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +118,17 @@ def test_repeated_ids_are_dropped_text_by_text(spark):
         assert found == Counter([(1, "a"), (2, "b"), (3, "c"), *([(4, "d"), (5, " "), (None, "a")] if some is rows else [])])
 
 
+def test_similar_short_texts_always_meet():
+    """Texts of 8 words and the same without the last, and texts of 11 words that differ in the last."""
+    texts = []
+    for i in range(20_000):
+        words_of = [f"w{i}x{k}" for k in range(11)]
+        texts += [" ".join(words_of[:8]), " ".join(words_of[:7])] if i % 2 else [" ".join(words_of), " ".join([*words_of[:10], "end"])]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts, "h": range(len(texts))})
+    keys = near_duplicates._sign(batch).column("bands").to_pylist()
+    assert all(set(a) & set(b) for a, b in zip(keys[::2], keys[1::2], strict=True))
+
+
 def test_chain_of_links_is_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(30)] + [(100, 101)], "a long, b long")
     labels = {r["node"]: r["label"] for r in near_duplicates.connect(links).collect()}

@@ -24,10 +24,15 @@ from trendlens.llm.words import mix, phrase_hashes, slices, whole_phrases
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 
-# 56 permutations give 112 entries in 28 bands of 4.  Two documents at a similarity
-# of 0.75 miss each other in all bands in about 2 of 100,000 cases.
+# 56 permutations give 112 entries in 28 bands of 4.  Two long documents at a similarity
+# of 0.75 miss each other in all bands in about 2 of 100,000 cases.  The smallest and the
+# largest value of a small set depend on each other, which makes it 5 of 100,000 for sets
+# of a dozen shingles and more for smaller ones.  Sets of up to 7 therefore also meet
+# through their keys less one shingle: at 0.75 or more, two of them differ by at most one
+# shingle on either side.
 _BANDS = 28
 _BAND_ENTRIES = 4
+_SMALL_SET = 7
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, _BANDS * _BAND_ENTRIES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _GROUP_SHINGLES = 1_000_000   # shingles of the documents compared in one group
@@ -74,8 +79,21 @@ def band_keys(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def small_set_keys(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the small sets, and the set of each: one for the set and one for the set
+    without each of its shingles.  Sets of one or two shingles have no similar ones."""
+    parts, sizes = mix(values, 11), np.diff(at)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(parts)])
+    whole = sums[at[1:]] - sums[at[:-1]]
+    small = (sizes > 2) & (sizes <= _SMALL_SET)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    inside = small[owner]
+    keys = np.concatenate([whole[small], whole[owner[inside]] - parts[inside]])
+    return mix(keys, 13).view(np.int64), np.concatenate([np.flatnonzero(small), owner[inside]])
+
+
 def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-    sizes, names, bands = [], [], []
+    sizes, names, bands, widths = [], [], [], []
     for part in slices(batch.column("text"), lower=True):
         values, at = shingle_sets(part)
         n = np.diff(at)
@@ -85,9 +103,12 @@ def _sign(batch: pa.RecordBatch) -> pa.RecordBatch:
             keys[full] = band_keys(values, np.append(at[full], len(values)))
         sizes.append(n)
         names.append(set_names(values, at))
-        bands.append(keys)
-    keys = np.concatenate(bands)
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * _BANDS), pa.array(keys.ravel()))
+        more, owner = small_set_keys(values, at)
+        owner = np.concatenate([np.repeat(np.arange(part.n_texts), _BANDS), owner])
+        bands.append(np.concatenate([keys.ravel(), more])[np.argsort(owner, kind="stable")])
+        widths.append(np.bincount(owner, minlength=part.n_texts))
+    ends = np.cumsum(np.concatenate([[0], *widths])).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands)))
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id"), batch.column("h"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(names)), lists],
         ["doc_id", "h", "n_shingles", "set", "bands"])
