@@ -62,7 +62,12 @@ def game_url(place_id: Column, prefix: str = GAME_URL_PREFIX) -> Column:
 
 
 def iso_utc(ts: Column) -> Column:
-    """ISO-8601 text in UTC with microseconds and '+00:00'; a zero fraction is omitted."""
-    utc = F.to_utc_timestamp(ts, F.current_timezone())
-    text = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.concat(F.regexp_replace(text, r"\.000000$", ""), F.lit("+00:00"))
+    """ISO-8601 text in UTC with microseconds and '+00:00'; a zero fraction is omitted.
+
+    Exact in any session time zone, also in hours that its clock skips or repeats.
+    """
+    micros = F.unix_micros(ts)
+    fraction = F.pmod(micros, F.lit(1_000_000))
+    seconds = F.make_dt_interval(secs=((micros - fraction) / 1_000_000).cast("decimal(18,6)"))
+    clock = F.replace((F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + seconds).cast("string"), F.lit(" "), F.lit("T"))
+    return F.concat(clock, F.when(fraction > 0, F.format_string(".%06d", fraction)).otherwise(""), F.lit("+00:00"))

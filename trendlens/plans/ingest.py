@@ -19,6 +19,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlens.functions.match import matches_any, meets_threshold
 from trendlens.functions.numeric import mover_growth
@@ -27,8 +28,9 @@ from trendlens.session import work_dir
 from trendlens.sources import landed
 from trendlens.sources.rules import (join_keywords, keyword_table, require_categories, rules_fit_broadcast,
                                      rules_table, with_every_category)
-from trendlens.sources.schemas import INGESTED_COLUMNS
-from trendlens.sources.tables import read_store, read_table, replace_runs
+from trendlens.sources.runs import append_runs, read_runs
+from trendlens.sources.schemas import INGESTED_COLUMNS, SNAPSHOT_COLUMNS
+from trendlens.sources.tables import STORE_KEYS, read_store, read_table
 
 MAX_CANDIDATES = 200
 
@@ -141,6 +143,9 @@ def count_source_gap(candidates: DataFrame, universes: DataFrame, details: DataF
 
 FUNNEL_COLUMNS = ["run_id", "category", "listed", "valid", "matched", "candidates", "resolved",
                   "unresolved", "enriched", "fallback", "skipped", "saved"]
+FUNNEL_SCHEMA = T.StructType([T.StructField(c, T.StringType() if c == "category" else T.LongType()) for c in FUNNEL_COLUMNS])
+QUARANTINE_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("src_pos", T.IntegerType()),
+                                  T.StructField("raw_key", T.StringType()), T.StructField("reason", T.StringType())])
 
 
 def ingest_funnel(docs: DataFrame, entries: DataFrame, classified: DataFrame,
@@ -176,32 +181,35 @@ def ingest_funnel(docs: DataFrame, entries: DataFrame, classified: DataFrame,
 
 def append_snapshots(rows: DataFrame, store_path: str, runs: DataFrame | None = None,
                      rules: DataFrame | None = None) -> None:
-    """Write ingested rows to the store, partitioned by category and run.
+    """Append ingested rows to the store.
 
     Rerunning a run replaces its rows, never duplicates them.  ``runs`` and ``rules``
     name the runs and categories that were processed: what the store held for them
     goes, also where they yield no rows this time.  Read the store with ``read_store``.
     """
-    replace_runs(rows.select("category", "place_id", "universe_id", "name", "player_count", "visits", "favorites",
-                             "up_votes", "down_votes", "ts", "run_id"),
-                 store_path, ["category", "run_id"], runs, rules)
+    covered = None if runs is None else with_every_category(runs, rules)
+    append_runs(rows.select(*SNAPSHOT_COLUMNS), store_path, STORE_KEYS, covered)
 
 
 def write_funnel(funnel: DataFrame, path: str) -> None:
-    """Write the per-run funnel, replacing the rows of rerun runs."""
-    replace_runs(funnel, path, ["run_id"])
+    """Append the per-run funnel, replacing the rows of rerun runs.  Read it with ``read_funnel``."""
+    append_runs(funnel, path, ["run_id"])
+
+
+def read_funnel(spark: SparkSession, path: str) -> DataFrame:
+    """The funnel that ``write_funnel`` kept; empty before the first run."""
+    return read_runs(spark, path, FUNNEL_SCHEMA, ["run_id"])
 
 
 def write_quarantine(quarantine: DataFrame, path: str, runs: DataFrame | None = None) -> None:
     """Keep unusable input apart, replacing the rows of the processed ``runs``, also of
     those without unusable input this time.  Read it with ``read_quarantine``."""
-    replace_runs(quarantine, path, ["run_id"], runs)
+    append_runs(quarantine, path, ["run_id"], runs)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The unusable listing input that ``write_quarantine`` kept."""
-    return (spark.read.schema("src_pos int, raw_key string, reason string, run_id bigint").parquet(path)
-            .filter(F.col("reason").isNotNull()).select("run_id", "src_pos", "raw_key", "reason"))
+    return read_runs(spark, path, QUARANTINE_SCHEMA, ["run_id"])
 
 
 class LandedRuns:

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import json
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlens.sources import schemas
+from trendlens.sources.runs import append_runs, read_if_present, read_runs
+
+# What a rerun replaces: the rows of one run and category.
+STORE_KEYS = ("run_id", "category")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,62 +28,60 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_snapshots(spark: SparkSession, tables_dir: str, categories=None) -> DataFrame:
     """The snapshot table, optionally restricted to some categories (pruned at the scan).
     It is empty before the first collection."""
-    return _read_or_empty(spark, table_path(tables_dir, "game_snapshots"), schemas.GAME_SNAPSHOTS, categories)
+    rows = read_if_present(spark, table_path(tables_dir, "game_snapshots"), schemas.GAME_SNAPSHOTS)
+    return rows if categories is None else rows.filter(F.col("category").isin(list(categories)))
 
 
 def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "category_rules")
 
 
-def union_categories(frames: dict[str, DataFrame]) -> DataFrame:
-    """Combine separately kept per-category snapshot tables into one, tagged with their
-    category key.  Rows are kept as they are (no de-duplication)."""
-    tagged = [df.withColumn("category", F.lit(key)).select(*schemas.SNAPSHOT_COLUMNS)
-              for key, df in frames.items()]
-    if not tagged:
-        raise ValueError("no category tables given")
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
-    return out
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema, categories=None) -> DataFrame:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        return df if categories is None else df.filter(F.col("category").isin(list(categories)))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def read_store(spark: SparkSession, path: str, categories=None) -> DataFrame:
     """Read a snapshot store written by this library.
 
     A store that does not exist yet reads as an empty table with the declared
     schema, so dashboards and reports can run before the first collection.
     """
-    return _read_or_empty(spark, path, schemas.GAME_SNAPSHOTS, categories).filter(F.col("place_id").isNotNull())
+    rows = read_runs(spark, path, schemas.GAME_SNAPSHOTS, STORE_KEYS)
+    return rows if categories is None else rows.filter(F.col("category").isin(list(categories)))
+
+
+def category_store_path(stores_dir: str, category: str) -> str:
+    """Where the separate store of one category lies: a folder named by the percent-encoded category."""
+    return f"{stores_dir.rstrip('/')}/{quote(category, safe='')}"
+
+
+def read_category_stores(spark: SparkSession, stores_dir: str, rules: DataFrame) -> DataFrame:
+    """Read separately kept stores, one per category, as one table tagged with the category.
+
+    All stores are read in one scan, and a row's category is the name of the folder that its file lies in.
+    Their times are ISO-8601 text with an offset.  Rows are kept as they are, repeats included.  A category of the
+    rules without a store has no rows; stores of other categories are left out.  The stores know
+    no runs, so a row's ``run_id`` is its time in microseconds, one value per collection.
+    """
+    fields = [f for f in schemas.GAME_SNAPSHOTS if f.name not in ("category", "run_id", "ts")]
+    stored = T.StructType([*fields, T.StructField("ts", T.StringType())])
+    try:
+        rows = spark.read.schema(stored).option("recursiveFileLookup", True).parquet(f"{stores_dir.rstrip('/')}/*")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schemas.GAME_SNAPSHOTS)
+        raise
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    for _ in ("the path is a URI", "the folder is percent-encoded itself"):
+        folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    tagged = rows.select("*", folder.alias("category")).join(F.broadcast(rules.select("category").distinct()), "category", "left_semi")
+    ts = F.col("ts").cast("timestamp")
+    return tagged.withColumns({"ts": ts, "run_id": F.unix_micros(ts)}).select(*schemas.SNAPSHOT_COLUMNS)
 
 
-def replace_runs(rows: DataFrame, path: str, keys: list[str], runs: DataFrame | None = None,
-                 rules: DataFrame | None = None) -> None:
-    """Write ``rows`` partitioned by ``keys``, replacing each partition that gets rows.
+def combine_category_stores(spark: SparkSession, stores_dir: str, rules: DataFrame, path: str) -> None:
+    """Bring separately kept category stores together into the store at ``path``, which ``read_store`` reads.
 
-    Partitions stored earlier for ``runs`` (and, if given, the categories of ``rules``)
-    are replaced too: each gets a row with nothing but its keys, which readers skip, so
-    that no old row outlives a rerun.  The rows of a partition are few and go to one file.
+    Repeating the job, also after its stores have grown, leaves their rows once.
     """
-    if runs is not None:
-        first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
-        stored = _read_or_empty(rows.sparkSession, path, rows.schema).select(*keys)
-        stored = stored.filter(F.col("run_id").between(first, last)).distinct().join(runs, "run_id", "left_semi")
-        if rules is not None:
-            stored = stored.join(rules, "category", "left_semi")
-        rows = rows.unionByName(stored.select(*keys), allowMissingColumns=True)
-    (rows.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*keys).parquet(path))
+    rows = read_category_stores(spark, stores_dir, rules)
+    append_runs(rows, path, STORE_KEYS)
 
 
 def publish(spark: SparkSession, path: str, entry: dict) -> None:

@@ -4,9 +4,9 @@
 landed listings; their runs' lookup and detail responses are read from the
 landed tables at that moment and the runs go through the same plan as the
 batch ingest (every join, rank and cap is keyed on the run, so runs in one
-micro-batch never mix).  Rows land in the store with dynamic partition
-overwrite on (category, run), and the funnel on run, so a run landing twice, a
-replayed batch or a restart leaves exactly the batch-ingest result.
+micro-batch never mix).  In the store and the funnel a run that comes again replaces
+itself, so a run landing twice, a replayed batch or a restart leaves exactly the
+batch-ingest result.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlens.plans.ingest import FUNNEL_COLUMNS, LandedRuns, ingest_runs
+from trendlens.plans.ingest import LandedRuns, ingest_runs, read_funnel
 from trendlens.sources.rules import require_categories
 from trendlens.sources.schemas import INGESTED_COLUMNS, LISTING_DOCS
 from trendlens.sources.tables import read_store, table_path
@@ -50,18 +50,6 @@ def ingest_stream(spark: SparkSession, listing_path: str, universe_responses: Ca
     return query, paths
 
 
-def read_funnel(spark: SparkSession, path: str) -> DataFrame:
-    schema = ("category string, listed bigint, valid bigint, matched bigint, candidates bigint, "
-              "resolved bigint, unresolved bigint, enriched bigint, fallback bigint, skipped bigint, "
-              "saved bigint, run_id bigint")
-    try:
-        return spark.read.schema(schema).parquet(path).select(*FUNNEL_COLUMNS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema).select(*FUNNEL_COLUMNS)
-        raise
-
-
 def _run_job(spark: SparkSession, tables_dir: str):
     from trendlens.session import work_dir
     from trendlens.sources.tables import read_table
