@@ -279,7 +279,8 @@ def ingest_runs(landed_runs: LandedRuns, out_dir: str) -> dict[str, str]:
 
 # ---------------------------------------------------------------- jobs
 
-def _landed(spark: SparkSession, tables_dir: str, persist: bool = False) -> LandedRuns:
+def landed_runs(spark: SparkSession, tables_dir: str, persist: bool = False) -> LandedRuns:
+    """The landed payloads in a folder of tables."""
     return LandedRuns(read_table(spark, tables_dir, "listing_docs"),
                       read_table(spark, tables_dir, "universe_responses"),
                       read_table(spark, tables_dir, "detail_responses"),
@@ -305,37 +306,37 @@ def parse_detail_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_listing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    runs = _landed(spark, tables_dir)
+    runs = landed_runs(spark, tables_dir)
     return runs.classified.select("run_id", "category", "src_pos", "place_id", "name", "players")
 
 
 def top_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    runs = _landed(spark, tables_dir)
+    runs = landed_runs(spark, tables_dir)
     return runs.candidates.select("run_id", "category", "rank", "src_pos", "place_id", "name", "players")
 
 
 def unresolved_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    runs = _landed(spark, tables_dir)
+    runs = landed_runs(spark, tables_dir)
     return unresolved_places(runs.candidates, runs.universe_responses, runs.universes)
 
 
 def candidate_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    runs = _landed(spark, tables_dir)
+    runs = landed_runs(spark, tables_dir)
     return candidate_sources(runs.candidates, runs.universes, runs.details)
 
 
 def count_source_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    runs = _landed(spark, tables_dir)
+    runs = landed_runs(spark, tables_dir)
     return count_source_gap(runs.candidates, runs.universes, runs.details)
 
 
 def ingest_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _landed(spark, tables_dir).funnel()
+    return landed_runs(spark, tables_dir).funnel()
 
 
 def ingest_landed_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed run into a fresh store and read the appended rows back."""
-    runs = _landed(spark, tables_dir, persist=True)
+    runs = landed_runs(spark, tables_dir, persist=True)
     paths = ingest_runs(runs, work_dir(spark, "ingest"))
     runs.release()
     return read_store(spark, paths["store"]).select(*INGESTED_COLUMNS)

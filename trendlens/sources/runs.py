@@ -28,9 +28,10 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str)
         raise
 
 
-def _covered(spark: SparkSession, path: str, rows: T.StructType, keys: Sequence[str]) -> DataFrame:
-    schema = T.StructType([*(rows[k] for k in keys), T.StructField("revision", T.LongType())])
-    return read_if_present(spark, f"{path}/{RUNS}", schema)
+def newest_revision(spark: SparkSession, path: str) -> int:
+    """The number of the last append to the table at ``path``; 0 before the first."""
+    marks = read_if_present(spark, f"{path.rstrip('/')}/{RUNS}", "revision long")
+    return marks.agg(F.max("revision")).first()[0] or 0
 
 
 def append_runs(rows: DataFrame, path: str, keys: Sequence[str], runs: DataFrame | None = None) -> None:
@@ -40,22 +41,27 @@ def append_runs(rows: DataFrame, path: str, keys: Sequence[str], runs: DataFrame
     rows; by default they are those of the rows.  Repeating an append changes nothing.
     """
     path = path.rstrip("/")
-    last = _covered(rows.sparkSession, path, rows.schema, keys).agg(F.max("revision")).first()[0]
+    revision = newest_revision(rows.sparkSession, path) + 1
     covered = (rows if runs is None else runs).select(*keys).distinct()
     both = rows.withColumn("kind", F.lit("row")).unionByName(covered.withColumn("kind", F.lit("run")), allowMissingColumns=True)
     # Spark merges small partitions and splits large ones up to its advisory size
-    (both.withColumn("revision", F.lit((last or 0) + 1).cast("long")).hint("rebalance", "kind")
+    (both.withColumn("revision", F.lit(revision).cast("long")).hint("rebalance", "kind")
      .sortWithinPartitions("kind", *keys).write.mode("append").partitionBy("kind").parquet(path))
 
 
 def read_runs(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-              with_revision: bool = False) -> DataFrame:
-    """The current rows of a table written by ``append_runs``; empty before the first append."""
+              upto: int | None = None) -> DataFrame:
+    """The current rows of a table written by ``append_runs``; empty before the first append.
+
+    With ``upto`` the table is read as it was after the append of that revision.
+    """
     path = path.rstrip("/")
     rows = read_if_present(spark, f"{path}/{ROWS}", T.StructType([*schema, T.StructField("revision", T.LongType())]))
+    covered = read_if_present(spark, f"{path}/{RUNS}", T.StructType([*(schema[k] for k in keys), T.StructField("revision", T.LongType())]))
+    if upto is not None:
+        rows, covered = (df.filter(F.col("revision") <= upto) for df in (rows, covered))
     # only runs that were collected again, usually few
-    again = _covered(spark, path, schema, keys).groupBy(*(F.col(k).alias(f"again_{k}") for k in keys)).agg(
+    again = covered.groupBy(*(F.col(k).alias(f"again_{k}") for k in keys)).agg(
         F.max("revision").alias("newest"), F.min("revision").alias("first")).filter("first < newest")
     same = [F.col(k) == F.col(f"again_{k}") for k in keys]
-    current = rows.join(again, [*same, F.col("revision") < F.col("newest")], "left_anti")
-    return current if with_revision else current.drop("revision")
+    return rows.join(again, [*same, F.col("revision") < F.col("newest")], "left_anti").drop("revision")

@@ -36,13 +36,13 @@ def read_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "category_rules")
 
 
-def read_store(spark: SparkSession, path: str, categories=None) -> DataFrame:
-    """Read a snapshot store written by this library.
+def read_store(spark: SparkSession, path: str, categories=None, upto: int | None = None) -> DataFrame:
+    """Read a snapshot store written by this library, with ``upto`` as it was after that revision.
 
     A store that does not exist yet reads as an empty table with the declared
     schema, so dashboards and reports can run before the first collection.
     """
-    rows = read_runs(spark, path, schemas.GAME_SNAPSHOTS, STORE_KEYS)
+    rows = read_runs(spark, path, schemas.GAME_SNAPSHOTS, STORE_KEYS, upto)
     return rows if categories is None else rows.filter(F.col("category").isin(list(categories)))
 
 

@@ -1,15 +1,15 @@
 """Incremental refreshes driven by new snapshot rows.
 
-The snapshot table is read as a file stream.  Every micro-batch is appended to
-a batch-keyed copy of the store (the job's state: late rows simply take their
-place by ts, nothing is dropped, no watermark is needed), and only what the
-batch can change is recomputed:
+The snapshot table is read as a file stream.  The newest samples of every game are kept as
+state, and a batch of new samples is merged into them, so cards, movers and alerts are brought
+up to date without reading the history again.  The history is kept too, for what
+the newest samples cannot answer:
 
-* cards of the (category, place_id) series the batch touched, read back from
-  the store pruned to those series' key buckets, merged into the card table;
-* the daily top-movers list as of the newest sample seen so far;
-* growth alerts of the touched series (a late row can create an alert and
-  change the one of the row after it).
+* a run that arrives again replaces its earlier rows, so games that it no longer holds
+  lose that sample, and a sample beyond the newest ones may take its place;
+* a late sample can create an alert and change that of the sample after it.
+
+Only the series concerned are then read back, pruned to their key buckets.
 
 Results are versioned tables replaced as a whole after each batch.  Replaying
 a batch rewrites its own store partitions, so restarts give the same result.
@@ -22,16 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlens.functions.numeric import pct
-from trendlens.operators.series import SERIES_KEY, with_prior
-from trendlens.plans.dashboard import game_cards, write_dashboard
+from trendlens.functions.timeutil import EPOCH
+from trendlens.operators.series import SERIES_KEY, latest_rows, series_tail, with_prior
+from trendlens.plans.dashboard import HISTORY_SAMPLES, game_cards, write_dashboard
 from trendlens.plans.movers import MOVER_COLUMNS, latest_ts, top_movers
-from trendlens.sources.schemas import GAME_SNAPSHOTS
+from trendlens.sources.schemas import GAME_SNAPSHOTS, SNAPSHOT_COLUMNS
 from trendlens.streaming.common import BatchStore, VersionedTable, key_bucket, read_stream, run_stream
 
 KEY = list(SERIES_KEY)
 ALERT_BASELINE = 500
 ALERT_GROWTH = 50.0
 
+# Snapshot rows with the number that tells a run's later collection from an earlier one.
+REVISED_SNAPSHOTS = T.StructType([*GAME_SNAPSHOTS, T.StructField("revision", T.LongType())])
+
 CARD_SCHEMA = T.StructType([
     T.StructField("category", T.StringType()), T.StructField("place_id", T.LongType()),
     T.StructField("universe_id", T.LongType()), T.StructField("name", T.StringType()),
@@ -73,62 +77,120 @@ def growth_jumps(snapshots: DataFrame, baseline: int = ALERT_BASELINE,
                     F.col("prior.player_count").alias("prev_players"), "growth"))
 
 
-def _touched(batch: DataFrame, buckets: int) -> tuple[DataFrame, list[int]]:
-    keys = batch.select(*KEY).distinct()
-    touched_buckets = sorted(r["b"] for r in keys.select(key_bucket(buckets=buckets).alias("b")).distinct().collect())
-    return keys, touched_buckets
-
-
-def _merge(old: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:
-    return old.join(keys, KEY, "left_anti").unionByName(fresh)
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, KEY, "left_anti")
 
 
 class SnapshotRefresh:
-    """Maintains cards, daily movers and growth alerts from a stream of snapshot rows."""
+    """Maintains cards, daily movers and growth alerts from a stream of snapshot rows.
+
+    ``run_keys`` tell runs apart: what has equal keys is replaced when it arrives again.  Which rows
+    are newer is told by their ``revision``, as the ingest store has it.  Rows without one take the number of their
+    micro-batch, so a run's files must then land together.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, rules: DataFrame | None = None,
-                 outputs=("cards", "movers", "alerts")):
+                 outputs=("cards", "movers", "alerts"), run_keys=("run_id",)):
         self.spark, self.out, self.rules, self.outputs = spark, out_dir.rstrip("/"), rules, set(outputs)
-        self.store = BatchStore(spark, f"{self.out}/store", GAME_SNAPSHOTS)
+        self.run_keys = list(run_keys)
+        self.store = BatchStore(spark, f"{self.out}/store", REVISED_SNAPSHOTS)
+        self.runs = VersionedTable(spark, f"{self.out}/runs")
+        self.newest = VersionedTable(spark, f"{self.out}/newest_samples")
         self.cards = VersionedTable(spark, f"{self.out}/cards")
         self.movers = VersionedTable(spark, f"{self.out}/movers_daily")
         self.alerts = VersionedTable(spark, f"{self.out}/alerts")
+        self._run_schema = T.StructType([*(GAME_SNAPSHOTS[k] for k in self.run_keys), T.StructField("first", T.LongType()),
+                                         T.StructField("revision", T.LongType())])
+
+    def snapshots(self, runs: DataFrame | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The history as it stands: of a run that arrived again, only its newest rows."""
+        runs = self.runs.read(self._run_schema) if runs is None else runs
+        again = runs.filter("first < revision").select(*self.run_keys, F.col("revision").alias("newest"))
+        rows = self.store.read(buckets).join(again, self.run_keys, "left")
+        return rows.filter(F.col("newest").isNull() | (F.col("revision") == F.col("newest"))).select(*SNAPSHOT_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["category", "place_id", "run_id"]).persist()
+        # a run that was collected again without any game comes as a row without a game
+        landed = batch.withColumn("revision", F.coalesce("revision", F.lit(batch_id).cast("long"))).persist()
+        known = self.runs.read(self._run_schema)
+        arrived = landed.groupBy(*self.run_keys).agg(F.min("revision").alias("first"), F.max("revision").alias("revision"))
+        runs = known.unionByName(arrived).groupBy(*self.run_keys).agg(
+            F.min("first").alias("first"), F.max("revision").alias("revision")).persist()
+        rows = landed.join(runs.select(*self.run_keys, "revision"), [*self.run_keys, "revision"], "left_semi").filter(
+            F.col("place_id").isNotNull()).dropDuplicates(["category", "place_id", "run_id"]).persist()
         try:
-            if rows.isEmpty():
+            if landed.isEmpty():
                 return
+            replaced = known.select(*self.run_keys, F.col("revision").alias("before")).join(arrived, self.run_keys).filter(
+                F.col("revision") > F.col("before")).select(*self.run_keys).persist()
             self.store.append(rows, batch_id)
-            keys, buckets = _touched(rows, self.store.buckets)
-            keys = keys.persist()
-            if "cards" in self.outputs or "alerts" in self.outputs:
-                history = self.store.read(buckets).join(keys, KEY, "left_semi")
-            if "cards" in self.outputs:
-                fresh = game_cards(history).select(*[f.name for f in CARD_SCHEMA.fields])
-                merged = _merge(self.cards.read(CARD_SCHEMA), keys, fresh)
-                version = self.cards.replace(merged)
-                if self.rules is not None:
-                    write_dashboard(self.spark.read.schema(CARD_SCHEMA).parquet(version), self.rules,
-                                    f"{self.out}/dashboard")
-            if "alerts" in self.outputs:
-                fresh = growth_jumps(history)
-                self.alerts.replace(_merge(self.alerts.read(ALERT_SCHEMA), keys, fresh))
-            if "movers" in self.outputs:
-                store = self.store.read()
-                as_of = latest_ts(store)
-                self.movers.replace(top_movers(store, as_of, 24).select(*MOVER_COLUMNS))
-            keys.unpersist()
+            self._refresh(rows, runs, None if replaced.isEmpty() else replaced)
+            self.runs.replace(runs)
         finally:
-            rows.unpersist()
+            for df in (landed, runs, rows):
+                df.unpersist()
+
+    def _refresh(self, rows: DataFrame, runs: DataFrame, replaced: DataFrame | None) -> None:
+        touched, samples, alerts = rows.select(*KEY).distinct(), self.newest.read(GAME_SNAPSHOTS), self.alerts.read(ALERT_SCHEMA)
+        corrected = touched.limit(0)
+        if replaced is not None:
+            corrected = self.store.read().join(replaced, self.run_keys, "left_semi").select(*KEY).distinct().persist()
+            touched = touched.union(corrected).distinct()
+        touched = touched.persist()
+
+        merged = _without(samples.join(touched, KEY, "left_semi").unionByName(rows.select(*SNAPSHOT_COLUMNS)), corrected)
+        if replaced is not None:
+            merged = merged.unionByName(self._history(runs, corrected))
+        tail = series_tail(merged, HISTORY_SAMPLES).select(*SNAPSHOT_COLUMNS)
+        if "alerts" in self.outputs:
+            # what follows the newest sample of its series needs no more than that one
+            last = latest_rows(samples.join(touched, KEY, "left_semi"), KEY, [c for c in SNAPSHOT_COLUMNS if c not in KEY])
+            late = rows.alias("r").join(last.alias("l"), KEY).filter(
+                F.struct("r.ts", "r.run_id") <= F.struct("l.ts", "l.run_id")).select(*KEY).union(corrected).distinct().persist()
+            fresh = growth_jumps(_without(last.select(*SNAPSHOT_COLUMNS).unionByName(rows.select(*SNAPSHOT_COLUMNS)), late))
+            if not late.isEmpty():
+                alerts = _without(alerts, late)
+                fresh = fresh.unionByName(growth_jumps(self._history(runs, late)))
+            self.alerts.replace(alerts.unionByName(fresh))
+            late.unpersist()
+        state = self.spark.read.schema(GAME_SNAPSHOTS).parquet(self.newest.replace(_without(samples, touched).unionByName(tail)))
+        if "cards" in self.outputs:
+            fresh = game_cards(state.join(touched, KEY, "left_semi")).select(*[f.name for f in CARD_SCHEMA.fields])
+            version = self.cards.replace(_without(self.cards.read(CARD_SCHEMA), touched).unionByName(fresh))
+            if self.rules is not None:
+                write_dashboard(self.spark.read.schema(CARD_SCHEMA).parquet(version), self.rules, f"{self.out}/dashboard")
+        if "movers" in self.outputs:
+            self.movers.replace(top_movers(self.snapshots(runs), latest_ts(state) or EPOCH, 24).select(*MOVER_COLUMNS))
+        touched.unpersist()
+        corrected.unpersist()
+
+    def _history(self, runs: DataFrame, keys: DataFrame) -> DataFrame:
+        """All stored samples of some series, read from their key buckets."""
+        buckets = [r["b"] for r in keys.select(key_bucket(buckets=self.store.buckets).alias("b")).distinct().collect()]
+        return self.snapshots(runs, buckets).join(keys, KEY, "left_semi")
+
+
+def card_changes(old: DataFrame, new: DataFrame, figures=("players", "growth_24h", "peak_players", "days_tracked")) -> DataFrame:
+    """The games whose cards differ in any of the ``figures``, with the old and the new ones.
+    All of one side are null for a game that has no card there."""
+    def named(cards: DataFrame, prefix: str) -> DataFrame:
+        return cards.select(*KEY, *(F.col(f).alias(f"{prefix}_{f}") for f in figures))
+
+    both = named(old, "old").join(named(new, "new"), KEY, "full")
+    same = [F.col(f"old_{f}").eqNullSafe(F.col(f"new_{f}")) for f in figures]
+    return both.filter(~F.array_min(F.array(*same))).select(*KEY, *(f"{side}_{f}" for f in figures for side in ("old", "new")))
 
 
 def refresh_stream(spark: SparkSession, snapshots_path: str, out_dir: str, checkpoint: str,
                    rules: DataFrame | None = None, outputs=("cards", "movers", "alerts"),
-                   max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the incremental refresh of the chosen outputs."""
-    refresh = SnapshotRefresh(spark, out_dir, rules, outputs)
-    stream = read_stream(spark, snapshots_path, GAME_SNAPSHOTS, max_files_per_trigger)
+                   max_files_per_trigger: int | None = None, available_now: bool = True, run_keys=("run_id",)):
+    """Start the incremental refresh of the chosen outputs.
+
+    ``snapshots_path`` holds snapshot rows, for instance the ingest store; pass the store's
+    ``STORE_KEYS`` as ``run_keys`` if categories are collected apart.
+    """
+    refresh = SnapshotRefresh(spark, out_dir, rules, outputs, run_keys)
+    stream = read_stream(spark, snapshots_path, REVISED_SNAPSHOTS, max_files_per_trigger)
     return run_stream(stream, refresh.process, checkpoint, available_now), refresh
 
 
