@@ -8,6 +8,8 @@ and a pair that exceeds the limit is dropped with everything below it.
 Spark traverses the upper levels: each round splits the node pairs that still hold many
 fingerprints by their next four bits.  A pair that holds few is finished in one task, bit by bit.
 However many fingerprints share a prefix, no task gets more than a bounded number.
+A fingerprint goes to as many node pairs as its prefix has others within the limit, which
+grows with the square of the prefix's length: 11 at four bits, 37 at eight.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ HASH_SEED = 42
 BITS = 64
 
 _STEP_BITS = 4            # bits that one round on Spark splits by; divides 64
-_TASK_PRINTS = 20_000     # fingerprints of a node pair that one task finishes
+_TASK_PRINTS = 20_000     # fingerprints of each node of a pair that one task finishes
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -123,8 +125,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_DIFFERENT_BITS) ->
     links = []
     for depth in range(0, BITS + 1, _STEP_BITS):
         sizes = rows.groupBy("pair").agg(F.count("*").alias("size"), F.count_if("right").alias("rights"), F.first("same").alias("one"))
-        live = saved(sizes.filter(F.when(F.col("one"), F.col("size") > 1).otherwise((F.col("rights") > 0) & (F.col("rights") < F.col("size")))))
-        small, figures = saved_with(rows.join(live.select("pair", (F.col("size") <= _TASK_PRINTS).alias("small")), "pair"),
+        live = sizes.filter(F.when(F.col("one"), F.col("size") > 1).otherwise((F.col("rights") > 0) & (F.col("rights") < F.col("size"))))
+        largest = F.greatest("rights", F.col("size") - F.col("rights"))
+        small, figures = saved_with(rows.join(live.select("pair", (largest <= _TASK_PRINTS).alias("small")), "pair"),
                                     small=F.count_if("small"), large=F.count_if(~F.col("small")))
         if figures["small"]:
             links.append(small.filter("small").withColumn("depth", F.lit(depth)).select(
