@@ -5,17 +5,18 @@ largest value under each permutation, so that one evaluation gives two entries.
 Documents that agree on a whole band of entries are candidates.  Candidates are
 confirmed on their full sets.
 
-Documents with equal sets form one class, and only classes are compared.  Within a
-bucket, members are first compared with one pivot; more pivots follow only while
-the bucket still holds unconnected members.  A large group of copies therefore
-costs about one comparison per member, and no candidate is given up.
+Documents with equal sets form one class, and only classes are compared.  Each is
+first compared with one pivot of its buckets, so a large group of copies costs about one
+comparison per member.  Buckets whose members are still unconnected form clusters, and every
+pair of a cluster is decided at once, by counting common shingles in an inverted index.
+No candidate is given up, and no pairs are written but those that connect something.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm.frames import map_batches, read_documents, saved, saved_with, spread_hot_keys
@@ -36,6 +37,8 @@ _SMALL_SET = 7
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, _BANDS * _BAND_ENTRIES // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _GROUP_SHINGLES = 1_000_000   # shingles of the documents compared in one group
+_BLOCK_SHINGLES = 300_000     # shingles of a part of a large cluster; every two parts meet in one task
+_COUNTS_AT_ONCE = 1 << 20     # shared shingles counted at once
 
 
 def shingle_sets(part, n: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -239,31 +242,101 @@ def _link_members(docs: DataFrame, classes: DataFrame, members: DataFrame, perce
     ).select("a", "na", "p.b", "p.nb"))
     labels = connect(saved(_confirm(pairs, figures["shingles"], texts, percent)))
 
-    # then the pairs of each bucket that are still apart, pivot by pivot
-    done = 0
-    depths = [4 ** k for k in range(20)]
-    while True:
-        named = members.join(labels.withColumnRenamed("node", "set"), "set", "left").select(
-            "bucket", "size", "set", "n", F.coalesce("label", "set").alias("label"))
-        apart = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-        left, figures = saved_with(
-            named.filter(F.col("size") > done).join(apart.select("bucket"), "bucket"), largest=F.max("size"), rows=F.count("*"),
-            **{f"depth{k}": F.sum(F.least(F.col("size"), F.lit(depth))) for k, depth in enumerate(depths)})
-        if not figures["rows"]:
-            return labels
-        # as many pivots at once as cost 32 comparisons per member on average, but always more than before
-        depth = max([4 * done or 1, *(d for k, d in enumerate(depths) if figures[f"depth{k}"] <= 32 * figures["rows"])])
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("set"))
-        pivots = left.withColumn("rank", rank).filter(F.col("rank") <= depth).filter(F.col("rank") > done).select(
-            "bucket", F.col("set").alias("b"), F.col("n").alias("nb"), F.col("label").alias("other"))
-        pairs, figures = chosen(left.join(pivots, "bucket").filter(
-            (F.col("set") > F.col("b")) & (F.col("label") != F.col("other"))).select(
-            F.col("set").alias("a"), "b", F.col("n").alias("na"), "nb").distinct())
-        if figures["rows"]:
-            found, links = saved_with(_confirm(pairs, figures["shingles"], texts, percent), rows=F.count("*"))
-            if links["rows"]:
-                labels = _merged(labels, found)
-        done = depth
+    # then all pairs among the members of buckets that are still apart
+    named = members.join(labels.withColumnRenamed("node", "set"), "set", "left").select(
+        "bucket", "set", "n", F.coalesce("label", "set").alias("label"))
+    apart = named.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.min("set").alias("least")).filter(
+        "low != high").select("bucket", "least")
+    left, figures = saved_with(named.join(apart, "bucket").select("set", "n", "label", "least").distinct(), rows=F.count("*"))
+    if not figures["rows"]:
+        return labels
+    clusters = connect(left.filter("set != least").select(F.col("set").alias("a"), F.col("least").alias("b")))
+    rows = saved(left.select("set", "n", "label").distinct().join(clusters.select(F.col("node").alias("set"), F.col("label").alias("cluster")), "set"))
+    found, links = saved_with(_compare_clusters(rows, texts, percent), rows=F.count("*"))
+    return _merged(labels, found) if links["rows"] else labels
+
+
+def _compare_clusters(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the sets of each ``cluster`` as far as they are similar.
+
+    A cluster with many shingles is cut into blocks, every two of which meet in one group; small ones share groups.
+    """
+    sizes, figures = saved_with(rows.groupBy("cluster").agg(F.ceil(F.sum("n") / _BLOCK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("n")),
+                                shingles=F.sum("n"))
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    met = rows.join(sizes.drop("n"), "cluster").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    part = F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
+    shared = F.pmod(F.xxhash64("cluster"), F.lit(max(24, figures["shingles"] // _GROUP_SHINGLES)))
+    placed = met.select("set", "label", part.alias("part"), (F.col("block") > F.col("other")).alias("right"),
+                        (F.col("block") != F.col("other")).alias("two"), F.when(F.col("blocks") == 1, shared).otherwise(part).alias("group"))
+    return placed.join(texts, "set").groupBy("group").applyInArrow(_connect_parts(percent), "a long, b long")
+
+
+def _connect_parts(percent: int):
+    """Find what connects the differently labelled sets of each part of a group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sets, names = [], []
+        for part in slices(table.column("text"), lower=True):
+            values, at = shingle_sets(part)
+            names.append(set_names(values, at))
+            sets += np.split(values, at[1:-1])
+        part, own, label, right, two = (table.column(c).to_numpy() for c in ("part", "set", "label", "right", "two"))
+        # a text that repeats another's id may have come in its place, or twice
+        rows = np.flatnonzero(np.concatenate(names) == own)
+        rows = rows[np.unique(np.stack([part[rows], own[rows]]), axis=1, return_index=True)[1]]
+        a, b = [], []
+        for members in np.split(rows, np.flatnonzero(np.diff(part[rows])) + 1):
+            side = right[members] if len(members) and two[members[0]] else None
+            for i, j in connecting_pairs([sets[m] for m in members], label[members], side, percent):
+                a.append(own[members[i]])
+                b.append(own[members[j]])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def connecting_pairs(sets: list[np.ndarray], labels: np.ndarray, side: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+    """Similar pairs that together connect all sets which similar pairs connect, beyond what equal labels do.
+
+    With ``side``, only sets on different sides are compared.
+    """
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((owner, np.concatenate(sets))) if len(sets) else owner
+    shingles, owner = np.concatenate(sets)[order] if len(sets) else owner, owner[order]
+    # each entry of the index meets the later ones of its shingle
+    last = np.searchsorted(shingles, shingles, "right")
+    later = last - np.arange(len(owner)) - 1
+    by_set = np.argsort(owner, kind="stable")
+    meetings = np.concatenate([[0], np.cumsum(later[by_set])])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    labels, found, first = np.unique(labels, return_inverse=True)[1], [], 0
+    while first < len(sets):
+        end = max(first + 1, int(np.searchsorted(meetings[bounds], meetings[bounds[first]] + _COUNTS_AT_ONCE, "right")) - 1)
+        entries = by_set[bounds[first]:bounds[end]]
+        width = later[entries]
+        met = np.repeat(entries + 1 - np.concatenate([[0], np.cumsum(width)[:-1]]), width) + np.arange(width.sum())
+        pairs = (np.repeat(owner[entries], width) - first) * len(sets) + owner[met]
+        if (end - first) * len(sets) > 8 * _COUNTS_AT_ONCE:   # few of the possible pairs meet
+            pairs, common = np.unique(pairs, return_counts=True)
+        else:
+            common = np.bincount(pairs)
+            pairs = np.flatnonzero(common)
+            common = common[pairs]
+        i, j = pairs // len(sets) + first, pairs % len(sets)
+        similar = 100 * common >= percent * (sizes[i] + sizes[j] - common)
+        if side is not None:
+            similar &= side[i] != side[j]
+        i, j = i[similar], j[similar]
+        while (new := np.flatnonzero(labels[i] != labels[j])).size:
+            i, j = i[new], j[new]
+            found.append((int(i[0]), int(j[0])))
+            labels[labels == labels[j[0]]] = labels[i[0]]
+        first = end
+    return found
 
 
 def _merged(labels: DataFrame, found: DataFrame) -> DataFrame:
