@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -35,22 +36,27 @@ FAMILIES = {
 _GRAM_SIZES = (1, 2, 3, 4)
 _BITS = 13
 _FEATURES = 1 << _BITS
+_PIECE_BYTES = 1 << 19
 # Lower-cases A-Z and turns all other ASCII characters but a-z into spaces.
 _LETTERS = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in LOWER_ASCII)
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray):
-    """For each gram size: the feature number at every byte and the bytes at which no gram
-    of that size begins, since the text ends too soon."""
-    codes = np.zeros(len(data), dtype=np.uint32)
-    for shift, n in enumerate(_GRAM_SIZES):
-        codes[:len(data) - shift] |= data[shift:].astype(np.uint32) << np.uint32(8 * shift)
-        ends = offsets[1:, None] - np.arange(1, n)
-        yield ((codes + np.uint32(n)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BITS), ends[ends >= offsets[:-1, None]]
-
-
-def _letters(part) -> np.ndarray:
-    return np.frombuffer(part.data.tobytes().translate(_LETTERS), dtype=np.uint8)
+def _grams(part) -> Iterator[tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
+    """The grams that begin at each byte of a slice, in pieces of bounded size: the text of
+    every byte, and for each gram size the feature numbers and the bytes at which the text ends too soon."""
+    data = np.frombuffer(part.data.tobytes().translate(_LETTERS), dtype=np.uint8)
+    for low in range(0, len(data), _PIECE_BYTES):
+        piece = data[low:low + _PIECE_BYTES + max(_GRAM_SIZES) - 1]
+        size = min(_PIECE_BYTES, len(data) - low)
+        at = part.offsets - low
+        owner = np.repeat(np.arange(part.n_texts), np.diff(np.clip(at, 0, size)))
+        codes, sizes = np.zeros(len(piece), dtype=np.uint32), []
+        for shift, n in enumerate(_GRAM_SIZES):
+            codes[:len(piece) - shift] |= piece[shift:].astype(np.uint32) << np.uint32(8 * shift)
+            ends = at[1:, None] - np.arange(1, n)
+            cut = ends[(ends >= at[:-1, None]) & (ends >= 0) & (ends < size)]
+            sizes.append((((codes[:size] + np.uint32(n)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BITS), cut))
+        yield owner, sizes
 
 
 def _profile(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -58,11 +64,9 @@ def _profile(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows, sizes = [], []
     for part in slices(batch.column("text")):
         counts = np.zeros((part.n_texts, _FEATURES), dtype=np.float32)
-        owner = np.repeat(np.arange(part.n_texts), np.diff(part.offsets))
-        for features, cut in _grams(_letters(part), part.offsets):
-            real = np.ones(len(features), dtype=bool)
-            real[cut] = False
-            np.add.at(counts, (owner[real], features[real]), 1)
+        for owner, grams in _grams(part):
+            for features, cut in grams:
+                np.add.at(counts, (np.delete(owner, cut), np.delete(features, cut)), 1)
         sizes += counts.sum(axis=1).astype(np.int64).tolist()
         counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
         rows += [(r * 1024).astype(np.float16).tobytes() for r in counts]
@@ -129,15 +133,19 @@ class LanguageModel:
     def margins(self, part) -> tuple[np.ndarray, np.ndarray]:
         """Per text: for each pair a number above 0 for its first name, then the fit to each
         language; and the number of grams."""
-        sums = np.zeros((len(part.data) + 1, self.weights.shape[1]), dtype=np.float32)
-        count = np.diff(part.offsets) * 0
-        for features, cut in _grams(_letters(part), part.offsets):
-            found = self.weights[features]
-            found[cut] = 0
-            sums[:-1] += found
-            count += np.diff(part.offsets) - np.bincount(np.searchsorted(part.offsets, cut, "right") - 1, minlength=part.n_texts)
-        total = np.add.reduceat(sums, part.offsets[:-1], axis=0, dtype=np.float64)
-        return np.where(count[:, None] > 0, total / np.maximum(count, 1)[:, None], 0) + self.bias, count
+        total = np.zeros((part.n_texts, self.weights.shape[1]))
+        count = np.zeros(part.n_texts, dtype=np.int64)
+        for owner, grams in _grams(part):
+            sums = np.zeros((len(owner), self.weights.shape[1]), dtype=np.float32)
+            for features, cut in grams:
+                found = self.weights[features]
+                found[cut] = 0
+                sums += found
+                count -= np.bincount(owner[cut], minlength=part.n_texts)
+            count += len(grams) * np.bincount(owner, minlength=part.n_texts)
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            total[owner[first]] += np.add.reduceat(sums, first, axis=0, dtype=np.float64)
+        return total / np.maximum(count, 1)[:, None] + self.bias, count
 
     def _winner(self, margins: np.ndarray, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The name that wins most of its pairs, by total margin if tied, and its least margin."""
