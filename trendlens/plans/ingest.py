@@ -60,6 +60,22 @@ def top_candidates(classified: DataFrame, k: int = MAX_CANDIDATES) -> DataFrame:
     return top_k(classified, ["run_id", "category"], [F.col("players").desc(), F.col("src_pos")], k)
 
 
+def rule_change_preview(entries: DataFrame, rules: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The games that ``proposed`` rules would start ('added') or stop ('dropped') collecting, per run and category.
+
+    Both rule sets are judged in one pass over the listing entries, each with its own best candidates, so a game
+    that newly matching ones push out is dropped too.  Name and players are those of the place's best rank.
+    """
+    sets = rules.select(F.concat(F.lit("-"), "category").alias("category"), "label", "min_players", "keywords").unionByName(
+        proposed.select(F.concat(F.lit("+"), "category").alias("category"), "label", "min_players", "keywords"))
+    best = best_candidates(top_candidates(classify_listing(entries, sets)))
+    category = F.substring("category", F.lit(2), F.length("category"))
+    return (best.groupBy("run_id", category.alias("category"), "place_id")
+            .agg(F.count("*").alias("sets"), F.first("category").alias("side"), F.first("name").alias("name"), F.first("players").alias("players"))
+            .filter("sets = 1")
+            .select("run_id", "category", "place_id", F.when(F.col("side").startswith("+"), "added").otherwise("dropped").alias("change"), "name", "players"))
+
+
 # ---------------------------------------------------------------- enrichment
 
 def needed_details(details: DataFrame, mapped: DataFrame) -> DataFrame:

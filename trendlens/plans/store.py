@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.match import matches_any
-from trendlens.functions.timeutil import hours_between, to_utc_datetime, ts_literal, utc_day
-from trendlens.operators.series import SERIES_KEY, latest_rows
+from trendlens.functions.timeutil import EPOCH, hours_between, to_utc_datetime, ts_literal, utc_day
+from trendlens.operators.series import SERIES_KEY, distinct_samples, latest_rows, series_tail
+from trendlens.plans.movers import latest_ts, period_bounds
 from trendlens.session import work_dir
 from trendlens.sources.rules import rules_fit_broadcast, rules_table
 from trendlens.sources.schemas import GAME_SNAPSHOTS, SNAPSHOT_COLUMNS
@@ -74,6 +75,40 @@ def read_compacted_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GAME_SNAPSHOTS).parquet(target).select(*SNAPSHOT_COLUMNS)
 
 
+KEPT_SAMPLES = 60
+KEPT_HOURS = 168
+
+
+def thinned_rows(snapshots: DataFrame, as_of) -> DataFrame:
+    """The rows that dashboard and reports still need, and one per series and day of the others.
+
+    Every series keeps its newest 60 samples and those of the report week before ``as_of``.  Of an older day it
+    keeps the sample with the most players; of equal ones the earliest, then that of the smallest run.
+    """
+    rows = distinct_samples(snapshots.select(*SNAPSHOT_COLUMNS))
+    week, _ = period_bounds(as_of, KEPT_HOURS)
+    # one row per series: where its newest samples begin
+    tail = series_tail(snapshots.select(*KEY, "ts", "run_id"), KEPT_SAMPLES).groupBy(*KEY).agg(F.min(F.struct("ts", "run_id")).alias("begin"))
+    recent = (F.struct("ts", "run_id") >= F.col("begin")) | (F.col("ts") >= ts_literal(week))
+    judged = rows.join(tail, KEY).withColumn("recent", recent)
+    rest = [c for c in SNAPSHOT_COLUMNS if c not in (*KEY, "ts", "run_id", "player_count")]
+    peak = F.min(F.struct((-F.col("player_count")).alias("less"), "ts", "run_id", "player_count", *rest)).alias("row")
+    daily = judged.filter("not recent").groupBy(*KEY, utc_day(F.col("ts")).alias("day")).agg(peak)
+    return judged.filter("recent").select(*SNAPSHOT_COLUMNS).unionByName(daily.select(*KEY, "row.*").drop("less"))
+
+
+def thin_snapshot_store(snapshots: DataFrame, path: str, as_of) -> str:
+    """Rewrite the store with ``thinned_rows`` and make it the current one at ``path`` once it is complete.
+
+    Read it with ``read_compacted_store``.  Thinning it again with the same ``as_of`` changes nothing.
+    """
+    target = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
+    (thinned_rows(snapshots, as_of).hint("rebalance", "category").sortWithinPartitions("category", "place_id", "ts")
+     .write.mode("errorifexists").parquet(target))
+    publish(snapshots.sparkSession, path, {"store": target})
+    return target
+
+
 def run_summary(snapshots: DataFrame) -> DataFrame:
     """Per stored run: start, rows, categories, games, rows without universe or details, players."""
     rows = (snapshots.groupBy("category", "place_id", "run_id")
@@ -179,6 +214,13 @@ def compact_snapshot_store_job(spark, tables_dir):
     return read_compacted_store(spark, path)
 
 
+def thin_old_samples_job(spark, tables_dir):
+    """Thin the store as of its newest sample and read it back."""
+    path, snaps = work_dir(spark, "thin"), read_snapshots(spark, tables_dir)
+    thin_snapshot_store(snaps, path, latest_ts(snaps) or EPOCH)
+    return read_compacted_store(spark, path)
+
+
 def run_summary_job(spark, tables_dir):
     return run_summary(read_snapshots(spark, tables_dir))
 
