@@ -81,3 +81,14 @@ def test_small_hosts_have_templates_of_equal_text(spark):
     assert found == {
         "2.example": [f"our menu\nby author {i}\ntext {i}" for i in range(2)],
         **{f"{n}.example": [f"by author {i // (n - 1)}\ntext {i}" for i in range(n)] for n in (3, 9)}}
+
+
+def test_pages_with_thousands_of_nested_elements(spark):
+    deep = "<div>" * 5_000
+    pages = [(i, "http://a.example/x", f"<div><p>Menu of the site</div>{deep}<p>article {i}") for i in range(4)] + [(9, None, None)]
+    found = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {**{i: f"article {i}" for i in range(4)}, 9: ""}
+
+
+def test_text_of_no_pages(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string, text string")).isEmpty()

@@ -26,6 +26,7 @@ from trendlens.llm.url_filter import split_url
 MAX_TEMPLATE_VARIETY = 0.2
 MIN_SLOT_PAGES = 3
 MAX_TEMPLATE_TEXTS = 10
+_ALIGNED_LEVELS = 150    # elements nested deeper have no slot
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -223,12 +224,13 @@ def parse(html: str | None) -> Node:
     return tree.root
 
 
-def outline(node: Node) -> list:
+def outline(node: Node, levels: int = _ALIGNED_LEVELS) -> list:
     """Labels only; neighbours of one label are one entry, so that the number of
-    paragraphs on a page plays no part in its alignment."""
+    paragraphs on a page plays no part in its alignment.  Elements nested deeper than
+    ``levels`` are left out: they are not aligned, and their text counts as content."""
     merged: list[list] = []
-    for child in node.children:
-        shape = outline(child)
+    for child in node.children if levels else ():
+        shape = outline(child, levels - 1)
         if merged and merged[-1][0] == shape[0]:
             merged[-1][1] = _joined(merged[-1][1], shape[1])
         else:
