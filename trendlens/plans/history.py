@@ -15,12 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.functions.numeric import pct
+from trendlens.functions.numeric import mover_growth, pct
 from trendlens.functions.timeutil import (EPOCH, MICROS_PER_DAY, hours_between,
                                           to_utc_datetime, ts_literal, utc_day, utc_hour, utc_week_start)
 from trendlens.operators.ranking import top_k
 from trendlens.operators.series import SERIES_KEY, bucket_width, latest_rows, series_tail, with_prior
-from trendlens.plans.movers import latest_ts
+from trendlens.plans.movers import MIN_BASELINE, latest_ts
 from trendlens.sources.tables import read_snapshots
 
 KEY = list(SERIES_KEY)
@@ -163,6 +163,36 @@ def rank_changes(snapshots: DataFrame) -> DataFrame:
                     (F.col("prev_rank") - F.col("rank")).alias("delta")))
 
 
+def rank_volatility(snapshots: DataFrame) -> DataFrame:
+    """How far a category's games move in rank from one run to the next, on average over all games in both.
+
+    Columns: category, runs, moves (games held by two consecutive runs) and mean_abs_change (null without moves).
+    """
+    return rank_changes(snapshots).groupBy("category").agg(
+        F.count_distinct("run_id").alias("runs"), F.count("delta").alias("moves"), F.avg(F.abs("delta")).alias("mean_abs_change"))
+
+
+def weekly_category_digest(snapshots: DataFrame, min_baseline: int = MIN_BASELINE) -> DataFrame:
+    """Each category's games, mean and peak players and biggest gainer per ISO week (its Monday, UTC).
+
+    A game gains from its first to its last row of the week, under the rules of the movers reports; the smallest
+    place_id wins a tie, and without a game that grew the gainer is null.
+    """
+    sample = ["ts", "player_count", "name"]
+    first = F.min(F.struct("ts", (-F.col("run_id")).alias("neg"), "player_count"))
+    games = _dedupe(snapshots, sample).groupBy(*KEY, utc_week_start(F.col("ts")).alias("week")).agg(
+        F.count("*").alias("n"), F.sum("player_count").alias("players"), F.max("player_count").alias("peak"),
+        first.alias("a"), F.max(F.struct("ts", "run_id", "player_count", "name")).alias("b"))
+    growth = mover_growth(F.col("b.player_count"), F.col("a.player_count"))
+    gained = (F.col("b.ts") > F.col("a.ts")) & (F.col("a.player_count") > min_baseline) & (growth > 0)
+    gainer = F.max(F.when(gained, F.struct(growth.alias("growth"), (-F.col("place_id")).alias("neg"), F.col("b.name").alias("name"))))
+    return games.groupBy("category", "week").agg(
+        F.count("*").alias("games"), (F.sum("players") / F.sum("n")).alias("avg_players"), F.max("peak").alias("peak_players"),
+        gainer.alias("g")).select(
+        "category", "week", "games", "avg_players", "peak_players", (-F.col("g.neg")).alias("gainer_place_id"),
+        F.col("g.name").alias("gainer_name"), F.col("g.growth").alias("gainer_growth"))
+
+
 def run_churn(snapshots: DataFrame) -> DataFrame:
     """Per category and run: games tracked, entered since the previous run, and left."""
     present = snapshots.select("category", "run_id", "place_id").distinct()
@@ -305,6 +335,14 @@ def rank_changes_job(spark, tables_dir):
     return rank_changes(_snaps(spark, tables_dir))
 
 
+def rank_volatility_job(spark, tables_dir):
+    return rank_volatility(_snaps(spark, tables_dir))
+
+
+def weekly_category_digest_job(spark, tables_dir):
+    return weekly_category_digest(_snaps(spark, tables_dir))
+
+
 def run_churn_job(spark, tables_dir):
     return run_churn(_snaps(spark, tables_dir))
 

@@ -166,6 +166,20 @@ def detail_records(detail_responses: DataFrame) -> DataFrame:
                     F.col("r.favoritedCount").alias("favorites")))
 
 
+def detail_updates(detail_responses: DataFrame) -> DataFrame:
+    """When games were updated: the distinct universe_id and updated_at of all records of usable detail batches.
+
+    Records without an integer id or a UTC time such as ``2026-05-03T12:34:56.789Z`` are left out; times are cut
+    to microseconds.
+    """
+    data = one_json_value(F.col("body"), schemas.DETAIL_BODY_DDL)["data"]
+    records = detail_responses.filter(F.col("status") == 200).select(
+        F.inline(F.transform(data, lambda raw: F.from_json(raw, "id bigint, updated string"))))
+    known = records.filter(F.col("updated").rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"))
+    micros = F.regexp_replace("updated", r"(\.\d{6})\d+", "$1").try_cast("timestamp")
+    return known.select(F.col("id").alias("universe_id"), micros.alias("updated_at")).dropna().distinct()
+
+
 def parse_detail_records(detail_responses: DataFrame) -> DataFrame:
     """One detail record per (run_id, universe_id): the last received (greatest batch, position) wins.
 
