@@ -84,6 +84,17 @@ def test_repeated_passages(unique):
         passages.remove_repeated_passages(unique, window=5)
 
 
+def test_texts_of_one_id_lose_only_their_own_repeats(spark):
+    shared, own, other, last = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, shared), (5, own), (5, f"{other} {shared}"), (5, own), (5, None), (6, own), (7, last), (None, own)]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text, r.n_removed) for r in found if r.doc_id not in (5, 6)) == [(0, own, 0), (1, shared, 0), (7, last, 0)]
+    assert sorted((r.text, r.n_removed) for r in found if r.doc_id == 5 and r.text not in ("", own)) == [(other, 40)]
+    # equal rows keep the same words, and a text found under two ids stays under one of them
+    copies = [{r.text for r in found if r.doc_id == i and r.n_words == 40} for i in (5, 6)]
+    assert sorted(copies, key=str) == sorted([{own}, {""}], key=str)
+
+
 def test_near_duplicates(unique):
     found = by_id(near_duplicates.near_duplicate_groups(unique))
     sets = {}

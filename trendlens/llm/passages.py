@@ -20,10 +20,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.frames import map_batches, packed, read_documents, sha256_of, unpacked
+from trendlens.llm.frames import map_batches, packed, read_documents, saved, sha256_of, unpacked
 from trendlens.llm.words import covered, mix, phrase_hashes, slices, text_bytes, whole_phrases
 
 WINDOW_WORDS = 20
@@ -258,6 +258,23 @@ def _remover(window: int):
     return remove
 
 
+def _identified(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The packed rows, and the number under which a row's text is compared: its ``doc_id``.
+
+    Where one ``doc_id`` has several texts, all but one get a number of their own, above 2**62.
+    """
+    rows = packed(docs)
+    doc_id, text = F.col("row.doc_id").cast("long"), F.xxhash64("row.text")
+    repeated = rows.groupBy(doc_id.alias("id")).count().filter("id is not null and count > 1")
+    if repeated.isEmpty():    # reads the ids only
+        return rows, doc_id
+    several = rows.join(repeated.select("id"), doc_id == F.col("id")).groupBy("id").agg(
+        F.min(text).alias("first"), F.max(text).alias("last")).filter("first != last")
+    own = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.text"), 2).bitwiseOR(F.lit(1 << 62))
+    number = F.when(text != F.col("first"), own).otherwise(doc_id)
+    return rows.join(saved(several), doc_id == F.col("id"), "left").select("row", number.alias("number")), F.col("number")
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove every word covered by a window of words that also starts earlier.
 
@@ -268,24 +285,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     are added (replaced if there): ``n_words`` before removal and ``n_removed``.
 
     A null text has no words and becomes empty.  Rows without a ``doc_id`` are not
-    compared and lose nothing.  Rows that repeat a ``doc_id`` count as one document:
-    equal ones keep the same words, different ones share what is removed.
+    compared and lose nothing.  Equal rows count as one document and keep the same words.
+    Different texts of one ``doc_id`` are documents of their own: one of them has the
+    place of that ``doc_id`` in the order, the others come after all smaller ids than 2**62.
     """
     if window < WINDOW_WORDS:
         raise ValueError(f"a window takes at least {WINDOW_WORDS} words")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(64, size // _BUCKET_BYTES)
-    texts = docs.filter(F.col("doc_id").isNotNull()).select(
-        F.struct("text").alias("row"), F.col("doc_id").cast("long").alias("doc"))
+    rows, number = _identified(docs)
+    texts = rows.filter(number.isNotNull()).select(F.struct("row.text").alias("row"), number.alias("doc"))
 
     def judged(sent: DataFrame, judge) -> DataFrame:
         answers = sent.groupBy("bucket").applyInArrow(judge, _FOUND)
         return answers.groupBy("doc").agg(F.collect_list("found").alias("found"))
 
     phrases = judged(texts.mapInArrow(_phrase_sender(buckets), _SENT), _shared_phrases)
-    rows = packed(docs)
     # both joins take the same rows by the same key, so that Spark moves the texts only once
-    key = F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc"))
+    key = number.eqNullSafe(F.col("doc"))
     around = rows.join(phrases, key).select("row", "doc", "found")
     windows = judged(around.mapInArrow(_window_sender(buckets, window), _SENT), _repeated_windows)
     both = rows.join(windows, key, "left").select("row", "found")
