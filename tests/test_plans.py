@@ -25,6 +25,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def uncached(spark):
+    """A table that another test has cached is not scanned, so its plan shows no filters."""
+    spark.catalog.clearCache()
+
+
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
 def test_no_python_evaluation(spark, sf_dir, job):
     plan = _plan(job(spark, sf_dir))
