@@ -6,6 +6,7 @@ import pytest
 
 from helpers import snapshot_rows, ts
 from oracle import as_multiset, diff
+from trendlens.operators.series import WHOLE_SERIES, with_prior
 from trendlens.plans import dashboard, ingest, movers
 from trendlens.sources.tables import STORE_KEYS, read_store
 from trendlens.streaming.refresh import ALERT_SCHEMA, CARD_SCHEMA, MOVER_SCHEMA, growth_jumps, refresh_stream
@@ -69,3 +70,12 @@ def test_refresh_follows_the_store_through_reruns(spark, tmp_path):
     _, state = refresh_stream(spark, store, out, ckpt, run_keys=STORE_KEYS)
     _compare(spark, state, read_store(spark, store))
     assert state.snapshots().count() == read_store(spark, store).count() == 8
+
+
+def test_alerts_take_one_shuffle_while_a_task_can_sort_a_series(spark):
+    samples = snapshot_rows(spark, [row for rows in _runs(range(40)).values() for row in rows * 2])
+    plan = growth_jumps(samples)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    cut, whole = (as_multiset(with_prior(samples, ["player_count"], bucket_micros=width).collect(), [*samples.columns, "prior"])
+                  for width in (None, WHOLE_SERIES))
+    assert cut == whole and len(whole) == 120

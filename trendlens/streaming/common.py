@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlens.operators.series import without_repeats
 from trendlens.sources.tables import publish, published
 
 STORE_BUCKETS = 64
@@ -68,26 +70,28 @@ class BatchStore:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int = STORE_BUCKETS):
         self.spark, self.path, self.schema, self.buckets = spark, path.rstrip("/"), schema, buckets
 
-    def append(self, rows: DataFrame, batch_id: int, rows_per_task: int = ROWS_PER_WRITE_TASK) -> None:
+    def append(self, rows: DataFrame, batch_id: int, rows_per_task: int = ROWS_PER_WRITE_TASK,
+               once_by: Sequence[str] = ()) -> None:
         """Write one batch, about one file per bucket.
 
         Rows are shuffled to their bucket before the write, so a batch makes one
         file per bucket instead of one per (task, bucket).  A batch larger than
         ``rows_per_task`` spreads each bucket over several tasks by a salt on
         (place_id, run_id), so a bucket holding a hot game is still split.
+
+        Rows of one sample series and run that are also equal in the columns ``once_by`` are
+        stored once, which the same shuffle serves.
         """
         spread = max(1, -(-rows.count() // rows_per_task))
-        staged = (rows.withColumn("batch_id", F.lit(int(batch_id)))
-                  .withColumn("bucket", key_bucket(buckets=self.buckets)))
-        if spread == 1:
-            staged = staged.repartition(self.buckets, "bucket")
-        else:
-            salt = F.pmod(F.xxhash64("place_id", "run_id"), F.lit(spread))
-            staged = staged.repartition(self.buckets * spread, F.col("bucket"), salt)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "bucket").parquet(self.path))
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        staged = (rows.withColumn("bucket", key_bucket(buckets=self.buckets))
+                  .withColumn("_salt", F.pmod(F.xxhash64("place_id", "run_id"), F.lit(spread)))
+                  .repartition(self.buckets * spread, "bucket", "_salt"))
+        if once_by:
+            staged = without_repeats(staged, ["bucket", "_salt", "category", "place_id"], ["run_id", *once_by])
+        (staged.drop("_salt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(f"{self.path}/batch_id={int(batch_id)}"))
+
+    def read(self, buckets: list[int] | None = None, batch_id: int | None = None) -> DataFrame:
         full = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType()),
                                                         T.StructField("bucket", T.IntegerType())])
         try:
@@ -98,6 +102,8 @@ class BatchStore:
             raise
         if buckets is not None:
             df = df.filter(F.col("bucket").isin(buckets))
+        if batch_id is not None:
+            df = df.filter(F.col("batch_id") == batch_id)
         return df.select(*[f.name for f in self.schema.fields])
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from trendlens.functions.numeric import pct
 from trendlens.functions.timeutil import EPOCH
-from trendlens.operators.series import SERIES_KEY, latest_rows, series_tail, with_prior
+from trendlens.operators.series import SERIES_KEY, WHOLE_SERIES, bucket_width, latest_rows, series_tail, with_prior
 from trendlens.plans.dashboard import HISTORY_SAMPLES, game_cards, write_dashboard
 from trendlens.plans.movers import MOVER_COLUMNS, latest_ts, top_movers
 from trendlens.sources.schemas import GAME_SNAPSHOTS, SNAPSHOT_COLUMNS
@@ -32,6 +32,8 @@ from trendlens.streaming.common import BatchStore, VersionedTable, key_bucket, r
 KEY = list(SERIES_KEY)
 ALERT_BASELINE = 500
 ALERT_GROWTH = 50.0
+# Samples of one series that a task can sort, as each has few columns here.
+SERIES_IN_ONE_TASK = 4_000_000
 
 # Snapshot rows with the number that tells a run's later collection from an earlier one.
 REVISED_SNAPSHOTS = T.StructType([*GAME_SNAPSHOTS, T.StructField("revision", T.LongType())])
@@ -69,7 +71,8 @@ ALERT_SCHEMA = T.StructType([
 def growth_jumps(snapshots: DataFrame, baseline: int = ALERT_BASELINE,
                  threshold: float = ALERT_GROWTH) -> DataFrame:
     """Samples that jumped by ``threshold`` percent or more over the previous sample of their series."""
-    x = with_prior(snapshots.select(*KEY, "ts", "run_id", "player_count"), ["player_count"])
+    samples = snapshots.select(*KEY, "ts", "run_id", "player_count")
+    x = with_prior(samples, ["player_count"], bucket_micros=bucket_width(samples, SERIES_IN_ONE_TASK, WHOLE_SERIES))
     x = x.filter(F.col("prior.player_count") > baseline).withColumn(
         "growth", pct(F.col("player_count"), F.col("prior.player_count")))
     return (x.filter(F.col("growth") >= threshold)
@@ -102,45 +105,50 @@ class SnapshotRefresh:
         self._run_schema = T.StructType([*(GAME_SNAPSHOTS[k] for k in self.run_keys), T.StructField("first", T.LongType()),
                                          T.StructField("revision", T.LongType())])
 
-    def snapshots(self, runs: DataFrame | None = None, buckets: list[int] | None = None) -> DataFrame:
+    def snapshots(self, again: DataFrame | None = None, buckets: list[int] | None = None, batch_id: int | None = None) -> DataFrame:
         """The history as it stands: of a run that arrived again, only its newest rows."""
-        runs = self.runs.read(self._run_schema) if runs is None else runs
-        again = runs.filter("first < revision").select(*self.run_keys, F.col("revision").alias("newest"))
-        rows = self.store.read(buckets).join(again, self.run_keys, "left")
+        again = self._again(self.runs.read(self._run_schema)) if again is None else again
+        rows = self.store.read(buckets, batch_id).filter(F.col("place_id").isNotNull()).join(again, self.run_keys, "left")
         return rows.filter(F.col("newest").isNull() | (F.col("revision") == F.col("newest"))).select(*SNAPSHOT_COLUMNS)
 
+    def _again(self, runs: DataFrame) -> DataFrame:
+        """The runs that arrived more than once, each with its newest revision."""
+        return runs.filter("first < revision").select(*self.run_keys, F.col("revision").alias("newest"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # a run that was collected again without any game comes as a row without a game
-        landed = batch.withColumn("revision", F.coalesce("revision", F.lit(batch_id).cast("long"))).persist()
+        # The batch is stored as it came and read back from there, so every step reads only the columns it needs.
+        # A run that was collected again without any game comes as a row without a game.
+        self.store.append(batch.withColumn("revision", F.coalesce("revision", F.lit(batch_id).cast("long"))), batch_id, once_by=["revision"])
         known = self.runs.read(self._run_schema)
-        arrived = landed.groupBy(*self.run_keys).agg(F.min("revision").alias("first"), F.max("revision").alias("revision"))
+        arrived = self.store.read(batch_id=batch_id).groupBy(*self.run_keys).agg(
+            F.min("revision").alias("first"), F.max("revision").alias("revision")).persist()
         runs = known.unionByName(arrived).groupBy(*self.run_keys).agg(
             F.min("first").alias("first"), F.max("revision").alias("revision")).persist()
-        rows = landed.join(runs.select(*self.run_keys, "revision"), [*self.run_keys, "revision"], "left_semi").filter(
-            F.col("place_id").isNotNull()).dropDuplicates(["category", "place_id", "run_id"]).persist()
+        # counted ahead, so that Spark knows how few they are when it plans the joins with the history
+        again = self._again(runs).persist()
+        replaced = known.select(*self.run_keys, F.col("revision").alias("before")).join(arrived, self.run_keys).filter(
+            F.col("revision") > F.col("before")).select(*self.run_keys).persist()
         try:
-            if landed.isEmpty():
+            if arrived.isEmpty():
                 return
-            replaced = known.select(*self.run_keys, F.col("revision").alias("before")).join(arrived, self.run_keys).filter(
-                F.col("revision") > F.col("before")).select(*self.run_keys).persist()
-            self.store.append(rows, batch_id)
-            self._refresh(rows, runs, None if replaced.isEmpty() else replaced)
+            again.count()
+            self._refresh(self.snapshots(again, batch_id=batch_id), again, replaced if replaced.count() else None)
             self.runs.replace(runs)
         finally:
-            for df in (landed, runs, rows):
+            for df in (arrived, runs, again, replaced):
                 df.unpersist()
 
-    def _refresh(self, rows: DataFrame, runs: DataFrame, replaced: DataFrame | None) -> None:
+    def _refresh(self, rows: DataFrame, again: DataFrame, replaced: DataFrame | None) -> None:
         touched, samples, alerts = rows.select(*KEY).distinct(), self.newest.read(GAME_SNAPSHOTS), self.alerts.read(ALERT_SCHEMA)
         corrected = touched.limit(0)
         if replaced is not None:
-            corrected = self.store.read().join(replaced, self.run_keys, "left_semi").select(*KEY).distinct().persist()
+            corrected = self.store.read().filter(F.col("place_id").isNotNull()).join(replaced, self.run_keys, "left_semi").select(*KEY).distinct().persist()
             touched = touched.union(corrected).distinct()
         touched = touched.persist()
 
         merged = _without(samples.join(touched, KEY, "left_semi").unionByName(rows.select(*SNAPSHOT_COLUMNS)), corrected)
         if replaced is not None:
-            merged = merged.unionByName(self._history(runs, corrected))
+            merged = merged.unionByName(self._history(again, corrected))
         tail = series_tail(merged, HISTORY_SAMPLES).select(*SNAPSHOT_COLUMNS)
         if "alerts" in self.outputs:
             # what follows the newest sample of its series needs no more than that one
@@ -150,7 +158,7 @@ class SnapshotRefresh:
             fresh = growth_jumps(_without(last.select(*SNAPSHOT_COLUMNS).unionByName(rows.select(*SNAPSHOT_COLUMNS)), late))
             if not late.isEmpty():
                 alerts = _without(alerts, late)
-                fresh = fresh.unionByName(growth_jumps(self._history(runs, late)))
+                fresh = fresh.unionByName(growth_jumps(self._history(again, late)))
             self.alerts.replace(alerts.unionByName(fresh))
             late.unpersist()
         state = self.spark.read.schema(GAME_SNAPSHOTS).parquet(self.newest.replace(_without(samples, touched).unionByName(tail)))
@@ -160,14 +168,14 @@ class SnapshotRefresh:
             if self.rules is not None:
                 write_dashboard(self.spark.read.schema(CARD_SCHEMA).parquet(version), self.rules, f"{self.out}/dashboard")
         if "movers" in self.outputs:
-            self.movers.replace(top_movers(self.snapshots(runs), latest_ts(state) or EPOCH, 24).select(*MOVER_COLUMNS))
+            self.movers.replace(top_movers(self.snapshots(again), latest_ts(state) or EPOCH, 24).select(*MOVER_COLUMNS))
         touched.unpersist()
         corrected.unpersist()
 
-    def _history(self, runs: DataFrame, keys: DataFrame) -> DataFrame:
+    def _history(self, again: DataFrame, keys: DataFrame) -> DataFrame:
         """All stored samples of some series, read from their key buckets."""
         buckets = [r["b"] for r in keys.select(key_bucket(buckets=self.store.buckets).alias("b")).distinct().collect()]
-        return self.snapshots(runs, buckets).join(keys, KEY, "left_semi")
+        return self.snapshots(again, buckets).join(keys, KEY, "left_semi")
 
 
 def card_changes(old: DataFrame, new: DataFrame, figures=("players", "growth_24h", "peak_players", "days_tracked")) -> DataFrame:
