@@ -8,6 +8,7 @@ from helpers import snapshot_rows, ts
 from oracle import as_multiset
 from trendlens.functions.text import DAILY_SPAN, WEEKLY_SPAN
 from trendlens.plans import cycle, ingest, movers
+from trendlens.sources.landed import parse_universe_responses
 from trendlens.sources.schemas import CATEGORY_RULES, DETAIL_RESPONSES, LISTING_DOCS, UNIVERSE_RESPONSES
 from trendlens.sources.tables import read_rules, read_snapshots
 
@@ -68,3 +69,8 @@ def test_outbox_holds_one_message_per_report(spark, tmp_path):
     assert sorted((r.period, r.report_ts.day, r.movers) for r in movers.read_reports(spark, box).collect()) == [
         ("daily", 1, 0), ("daily", 2, 1), ("daily", 3, 1), ("weekly", 3, 1)]
     assert movers.past_reports(rows.limit(0), rules).isEmpty()
+
+
+def test_landed_text_is_parsed_once_for_its_value_and_once_for_its_form(spark):
+    plan = parse_universe_responses(spark.createDataFrame([], UNIVERSE_RESPONSES))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 2

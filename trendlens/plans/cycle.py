@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.timeutil import EPOCH, ts_literal
-from trendlens.operators.series import distinct_samples
 from trendlens.plans.dashboard import game_cards, write_dashboard
 from trendlens.plans.ingest import LandedRuns, append_snapshots, landed_runs
 from trendlens.plans.movers import latest_ts, mover_entries, mover_report, read_reports, top_movers, write_reports
@@ -22,7 +21,7 @@ from trendlens.sources.tables import STORE_KEYS, publish, published, read_rules,
 
 def import_history(snapshots: DataFrame, out_dir: str) -> None:
     """Start the store of a cycle with the samples collected so far, repeats once."""
-    append_runs(distinct_samples(snapshots), f"{out_dir}/store", STORE_KEYS)
+    append_runs(snapshots, f"{out_dir}/store", STORE_KEYS, once_by=["place_id"])
 
 
 def run_cycle(landed: LandedRuns, out_dir: str, as_of=None) -> dict:
